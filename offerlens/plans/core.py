@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import session as sess
-from offerlens.operators import cohorts, intervals, lifecycle, prepare
+from offerlens.operators import cohorts, ingest, intervals, lifecycle, prepare
 from offerlens.sources import tables
 
 LIFECYCLE_TABLE = "lifecycle"
@@ -163,3 +163,15 @@ def overlap_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
         "account_id", "transaction_id", F.col("received_at").alias("start"), lifecycle.active_period_end().alias("end")
     )
     return intervals.overlap_pairs(periods)
+
+
+# Drop-file ingestion --------------------------------------------------------
+
+QUARANTINE_TABLE = "quarantine"
+
+
+def ingest_event_drops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge valid drop lines into the log by event id; store invalid lines in a quarantine."""
+    merged, bad = ingest.merge_drops(prepare_events(spark, source_dir), tables.read_event_drops(spark, source_dir))
+    tables.write_table(bad, sess.table_path(spark, source_dir, QUARANTINE_TABLE))
+    return merged
