@@ -16,7 +16,7 @@ from offerlens import settings
 _END, _QUERY_START, _QUERY_END, _START = 0, 1, 2, 3
 
 
-def overlap_counts(intervals: DataFrame) -> DataFrame:
+def overlap_counts(intervals: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Per interval, how many other intervals of the same account strictly overlap it.
 
     ``intervals`` holds account_id, transaction_id, start and end. Interval r
@@ -28,28 +28,33 @@ def overlap_counts(intervals: DataFrame) -> DataFrame:
         n(a) = #{start < a.end} - #{end <= a.start} - [a has length]
                + [a has no length] * #{zero-length intervals at a.start}
 
-    This is O(n log n) per account where a self-join would be quadratic.
-    Returns account_id, transaction_id and n_overlapping_offers.
+    This is O(n log n) per account where a self-join would be quadratic. Each
+    interval emits its four sweep markers with one ``explode``, and the columns
+    named in ``carry`` ride along on one marker, so no join back is needed.
+    Returns account_id, transaction_id, start, end, the carried columns and
+    n_overlapping_offers.
     """
-    base = intervals.select("account_id", "transaction_id", "start", "end")
+    carry = [c for c in (carry or []) if c not in ("account_id", "transaction_id", "start", "end")]
+    payload = F.struct(*[F.col(c) for c in carry]) if carry else F.lit(None)
+    payload_type = intervals.select(payload.alias("p")).schema[0].dataType
 
-    def marker(t: str, kind: int, start_inc: int, end_inc: int) -> DataFrame:
-        return base.select(
-            "account_id",
-            "transaction_id",
+    def marker(t: str, kind: int, start_inc: int, end_inc: int, with_payload: bool) -> F.Column:
+        return F.struct(
             F.col(t).alias("t"),
             F.lit(kind).alias("kind"),
             F.lit(start_inc).alias("start_inc"),
             F.lit(end_inc).alias("end_inc"),
-            "start",
-            "end",
+            (payload if with_payload else F.lit(None).cast(payload_type)).alias("payload"),
         )
 
-    sweep = (
-        marker("end", _END, 0, 1)
-        .unionByName(marker("start", _QUERY_START, 0, 0))
-        .unionByName(marker("end", _QUERY_END, 0, 0))
-        .unionByName(marker("start", _START, 1, 0))
+    markers = F.array(
+        marker("end", _END, 0, 1, False),
+        marker("start", _QUERY_START, 0, 0, False),
+        marker("end", _QUERY_END, 0, 0, True),
+        marker("start", _START, 1, 0, False),
+    )
+    sweep = intervals.select("account_id", "transaction_id", "start", "end", F.explode(markers).alias("m")).select(
+        "account_id", "transaction_id", "start", "end", "m.*"
     )
     w = Window.partitionBy("account_id").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sweep = sweep.withColumn("starts_before", F.sum("start_inc").over(w)).withColumn(
@@ -60,6 +65,7 @@ def overlap_counts(intervals: DataFrame) -> DataFrame:
         F.max(F.when(F.col("kind") == _QUERY_START, F.col("ends_upto"))).alias("ends_upto"),
         F.first("start").alias("start"),
         F.first("end").alias("end"),
+        F.first("payload", ignorenulls=True).alias("payload"),
     )
     zero = F.col("start") == F.col("end")
     points = Window.partitionBy("account_id", "start")
@@ -70,7 +76,14 @@ def overlap_counts(intervals: DataFrame) -> DataFrame:
         + F.when(zero, F.col("zero_here")).otherwise(0)
         - F.when(zero, 0).otherwise(1)
     )
-    return counted.select("account_id", "transaction_id", n.cast("long").alias("n_overlapping_offers"))
+    return counted.select(
+        "account_id",
+        "transaction_id",
+        "start",
+        "end",
+        *[F.col("payload").getField(c).alias(c) for c in carry],
+        n.cast("long").alias("n_overlapping_offers"),
+    )
 
 
 def _day_buckets(lo: str | F.Column, hi: str | F.Column, width: float) -> F.Column:

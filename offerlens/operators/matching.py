@@ -30,9 +30,9 @@ GROUP = ["account_id", "offer_id"]
 ORDER = ["t", "kind", "transaction_id"]
 
 
-def _timeline(receipts: DataFrame, responses: dict[str, DataFrame]) -> DataFrame:
+def timeline_of(receipts: DataFrame, responses: dict[str, DataFrame]) -> DataFrame:
+    """Receipts and responses as one tagged timeline (kind 0 = receipt, 1 = response)."""
     names = list(responses)
-    flags = {n: F.lit(0) for n in names}
 
     def rows(df: DataFrame, kind: int, t: str, ended: str | None, on: str | None) -> DataFrame:
         return df.select(
@@ -42,28 +42,24 @@ def _timeline(receipts: DataFrame, responses: dict[str, DataFrame]) -> DataFrame
             F.col(t).alias("t"),
             F.lit(kind).alias("kind"),
             (F.col(ended) if ended else F.lit(None).cast("double")).alias("ended_at"),
-            *[(F.lit(1) if n == on else flags[n]).alias(f"is_{n}") for n in names],
+            *[F.lit(1 if n == on else 0).alias(f"is_{n}") for n in names],
         )
 
-    parts = [rows(receipts, 0, "received_at", "ended_at", None)]
+    timeline = rows(receipts, 0, "received_at", "ended_at", None)
     for n, df in responses.items():
-        parts.append(rows(df, 1, "time_since_test_start", None, n))
-    timeline = parts[0]
-    for p in parts[1:]:
-        timeline = timeline.unionByName(p)
+        timeline = timeline.unionByName(rows(df, 1, "time_since_test_start", None, n))
     return timeline
 
 
-def claim_responses(receipts: DataFrame, responses: dict[str, DataFrame]) -> DataFrame:
-    """Attach to each receipt the id and time of the response of each kind it claimed.
+def claim_on_timeline(timeline: DataFrame, names: list[str]) -> DataFrame:
+    """Run the claim passes over a tagged timeline; returns the receipt rows with their claims.
 
-    ``receipts`` holds account_id, offer_id, transaction_id, received_at and
-    ended_at. ``responses`` maps a pass name to events (account_id, offer_id,
-    transaction_id, time_since_test_start) of that kind. The result keeps every
-    receipt column and adds ``<name>_transaction_id`` and ``<name>_at`` per pass.
+    ``timeline`` holds account_id, offer_id, transaction_id, t, kind (0 for a
+    receipt, 1 for a response), ended_at (receipts only) and one 0/1 column
+    ``is_<name>`` per pass. All windows share the (account, offer) partitioning,
+    so the timeline is shuffled once, by account.
     """
-    names = list(responses)
-    timeline = _timeline(receipts, responses).repartition("account_id")
+    timeline = timeline.repartition("account_id")
     running = Window.partitionBy(*GROUP).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_receipt = F.col("kind") == 0
     for n in names:
@@ -85,7 +81,7 @@ def claim_responses(receipts: DataFrame, responses: dict[str, DataFrame]) -> Dat
         timeline = timeline.withColumn(f"{n}_transaction_id", F.when(claimed, nxt_id)).withColumn(
             f"{n}_at", F.when(claimed, nxt_t)
         )
-    claims = timeline.where(is_receipt).select(
+    return timeline.where(is_receipt).select(
         "account_id",
         "offer_id",
         "transaction_id",
@@ -93,4 +89,14 @@ def claim_responses(receipts: DataFrame, responses: dict[str, DataFrame]) -> Dat
         "ended_at",
         *[c for n in names for c in (f"{n}_transaction_id", f"{n}_at")],
     )
-    return claims
+
+
+def claim_responses(receipts: DataFrame, responses: dict[str, DataFrame]) -> DataFrame:
+    """Attach to each receipt the id and time of the response of each kind it claimed.
+
+    ``receipts`` holds account_id, offer_id, transaction_id, received_at and
+    ended_at. ``responses`` maps a pass name to events (account_id, offer_id,
+    transaction_id, time_since_test_start) of that kind. The result keeps every
+    receipt column and adds ``<name>_transaction_id`` and ``<name>_at`` per pass.
+    """
+    return claim_on_timeline(timeline_of(receipts, responses), list(responses))
