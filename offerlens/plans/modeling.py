@@ -88,7 +88,11 @@ def gain_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     treated = training.where(F.col("is_offer"))
     customer = stored_model(spark, source_dir, M.customer_model())
     tuned = stored_model(spark, source_dir, M.SpendModel(M.FULL_FEATURES, M.TUNED_CONFIG, "tuned"))
-    scored = evaluation.random_score(tuned.score(customer.score(treated, out="customer_score"), out="full_score"))
+    # Treated training rows with their three scores: small, and read by every
+    # ranking pass below, so it is kept rather than re-scored each time.
+    scored = evaluation.random_score(
+        tuned.score(customer.score(treated, out="customer_score"), out="full_score")
+    ).persist()
     return evaluation.gain_curve(
         scored, {"random": "random_score", "customer": "customer_score", "full": "full_score"}
     )
