@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
+# Layout version of stored tables and models: bumped whenever a stored table's
+# columns or meaning change, so a newer build never reads an older layout.
+STORAGE_VERSION = 1
+
 
 def _conf_value(spark: SparkSession, key: str) -> str | None:
     try:
@@ -55,12 +59,12 @@ def dataset_key(source_dir: str) -> str:
 
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where the stored table ``name`` derived from ``source_dir`` lives."""
-    return f"{storage_root(spark)}/tables/{dataset_key(source_dir)}/{name}"
+    return f"{storage_root(spark)}/offerlens-v{STORAGE_VERSION}/tables/{dataset_key(source_dir)}/{name}"
 
 
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a streaming job or a model file."""
-    return f"{storage_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{storage_root(spark)}/offerlens-v{STORAGE_VERSION}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def build_session(master: str = "local[*]", app_name: str = "offerlens") -> SparkSession:
