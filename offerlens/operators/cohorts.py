@@ -72,16 +72,28 @@ def treated_cohort(
     )
 
 
-def control_cohort(events: DataFrame, cutoff: float = settings.CONTROL_CUTOFF) -> DataFrame:
+def control_cohort(
+    events: DataFrame, cutoff: float = settings.CONTROL_CUTOFF, one_per_account: bool = False
+) -> DataFrame:
     """Early events of accounts with no offer activity before ``cutoff``.
 
     An account is exposed if one of its events before the cut-off contains the
     text 'offer' (case-sensitive). Every early event of an unexposed account is a
-    control row anchored at time 0, so an account may give several rows.
+    control row anchored at time 0, so an account may give several rows; with
+    ``one_per_account`` only its earliest early event (ties by id) is kept.
     """
     early = events.where(F.col("account_id").isNotNull() & (F.col("time_since_test_start") < cutoff))
     exposed = early.where(F.col("event").contains("offer")).select("account_id").distinct()
-    return early.join(exposed, "account_id", "left_anti").select(
+    control = early.join(exposed, "account_id", "left_anti")
+    if one_per_account:
+        first = control.groupBy("account_id").agg(
+            F.min(F.struct("time_since_test_start", "transaction_id")).alias("_first")
+        )
+        control = control.join(
+            first.select("account_id", F.col("_first.transaction_id").alias("transaction_id")),
+            ["account_id", "transaction_id"],
+        )
+    return control.select(
         "account_id",
         "transaction_id",
         F.lit(False).alias("is_offer"),

@@ -75,3 +75,23 @@ def prepare_events(events: DataFrame) -> DataFrame:
 def events_of_kind(events: DataFrame, kind: str) -> DataFrame:
     """Rows whose event text equals ``kind`` exactly."""
     return events.where(F.col("event") == kind)
+
+
+def assign_event_ids(events: DataFrame, id_col: str = "event_id") -> DataFrame:
+    """Give every event an id that depends only on the data.
+
+    A supplied, non-null id is kept. Rows without one get a 64-bit hash of their
+    content and their copy number among identical rows, so repeated deliveries
+    get distinct, repeatable ids whatever the partitioning. Copies are counted
+    with a partial aggregation and re-expanded, so a large group of identical
+    rows is never ordered inside one window.
+    """
+    content = [c for c in events.columns if c != id_col]
+    supplied = events.where(F.col(id_col).isNotNull())
+    missing = events.where(F.col(id_col).isNull()).drop(id_col)
+    counted = missing.groupBy(*content).agg(F.count(F.lit(1)).alias("_copies"))
+    expanded = counted.select(*content, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    keyed = expanded.withColumn(
+        id_col, F.xxhash64(*[F.col(c) for c in content], F.col("_copy")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    ).drop("_copy")
+    return supplied.unionByName(keyed.select(*events.columns))

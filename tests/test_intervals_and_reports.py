@@ -145,3 +145,9 @@ def test_shuffled_preview_is_repeatable(spark, sf001):
     b = [r.transaction_id for r in reports.shuffled_preview(spark, sf001, n=10, seed=1).collect()]
     c = [r.transaction_id for r in reports.shuffled_preview(spark, sf001, n=10, seed=2).collect()]
     assert a == b and len(a) == 10 and a != c
+
+
+def test_control_can_keep_one_row_per_account(spark):
+    evs = h.events(spark, "P1 P2 P4.5 R5")
+    rows = cohorts.control_cohort(evs, one_per_account=True).collect()
+    assert [r.transaction_id for r in rows] == [1]

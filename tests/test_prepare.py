@@ -109,3 +109,20 @@ def test_stored_table_round_trip_and_missing_folder(spark, sf001, scratch):
     assert sorted(back.collect()) == sorted(lc.collect())
     with pytest.raises(FileNotFoundError):
         tables.read_table(spark, f"{scratch}/missing")
+
+
+def test_assigned_ids_are_unique_and_repeatable(spark):
+    from offerlens.operators.prepare import assign_event_ids
+
+    rows = [
+        (None, "a", "transaction", 1.0, (None, None, 2.0, None), None),
+        (None, "a", "transaction", 1.0, (None, None, 2.0, None), None),
+        (None, "a", "transaction", 1.0, (None, None, 2.0, None), None),
+        (None, "b", "offer received", 0.0, ("o1", None, None, None), None),
+        (7, "c", "transaction", 3.0, (None, None, 1.0, None), None),
+    ]
+    df = spark.createDataFrame(rows, schemas.OFFER_EVENTS)
+    first = sorted(r.event_id for r in assign_event_ids(df).collect())
+    second = sorted(r.event_id for r in assign_event_ids(df.repartition(3)).collect())
+    assert len(first) == 5 and len(set(first)) == 5 and 7 in first
+    assert first == second and all(i >= 0 for i in first)
