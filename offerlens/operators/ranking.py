@@ -109,21 +109,34 @@ def spearman(df: DataFrame, x: str, y: str, group: list[str] | None = None) -> D
     """
     group = group or []
     if group:
-        wx = Window.partitionBy(*group)
-        ranked = _grouped_average_rank(df, x, group, "_rx")
-        ranked = _grouped_average_rank(ranked, y, group, "_ry")
-        del wx
+        ranked = grouped_average_rank(grouped_average_rank(df, x, group, "_rx"), y, group, "_ry")
     else:
         ranked = average_rank(average_rank(df, x, False, "_rx"), y, False, "_ry")
-    agg = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("rows"), pearson(ranked, "_rx", "_ry").alias("spearman"))
-    return agg
+    return ranked.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("rows"), pearson(ranked, "_rx", "_ry").alias("spearman")
+    )
+
 
+def grouped_average_rank(df: DataFrame, value: str, group: list[str], out: str, n_ranges: int = 32) -> DataFrame:
+    """Ascending average-tied rank of ``value`` within each group.
 
-def _grouped_average_rank(df: DataFrame, value: str, group: list[str], out: str) -> DataFrame:
-    """Average-tied ascending rank of ``value`` within each group (groups are few and large)."""
-    counts = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_ties"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_through", F.sum("_ties").over(w)).select(
-        *group, value, (F.col("_through") - F.col("_ties") + 1 + (F.col("_ties") - 1) / 2.0).alias(out)
+    Distinct (group, value) pairs are ranked by one global running count in
+    (group, value) order, cut into balanced ranges; each group's offset (the rows
+    of the groups before it) comes from a table with one row per group.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_ties"))
+    through = global_running_sum(counts, [(g, False) for g in group] + [(value, False)], "_ties", "_through", n_ranges)
+    sizes = counts.groupBy(*group).agg(F.sum("_ties").alias("_size"))
+    # One row per group: a small table, prefix-summed in one task.
+    offsets = sizes.select(
+        *group,
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy(*group).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    ranked = through.join(offsets, group).select(
+        *group,
+        value,
+        (F.col("_through") - F.col("_offset") - F.col("_ties") + 1 + (F.col("_ties") - 1) / 2.0).alias(out),
     )
     return df.join(ranked, [*group, value], "left")

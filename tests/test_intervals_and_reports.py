@@ -151,3 +151,13 @@ def test_control_can_keep_one_row_per_account(spark):
     evs = h.events(spark, "P1 P2 P4.5 R5")
     rows = cohorts.control_cohort(evs, one_per_account=True).collect()
     assert [r.transaction_id for r in rows] == [1]
+
+
+def test_grouped_spearman_matches_pandas(spark):
+    rng = random.Random(9)
+    rows = [(i, "train" if i % 3 else "test", float(rng.randint(0, 15)), float(rng.randint(0, 40))) for i in range(400)]
+    df = spark.createDataFrame(rows, "id bigint, split string, x double, y double")
+    got = {r.split: r.spearman for r in ranking.spearman(df, "x", "y", group=["split"]).collect()}
+    pdf = pd.DataFrame(rows, columns=["id", "split", "x", "y"])
+    for split, part in pdf.groupby("split"):
+        assert abs(got[split] - part["x"].rank().corr(part["y"].rank())) < 1e-9
