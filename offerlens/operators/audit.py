@@ -431,3 +431,37 @@ def train_test_sets(training: DataFrame) -> DataFrame:
     )
     check = F.when(both > 0, F.raise_error(F.lit("an account falls in both splits"))).otherwise(F.lit(True))
     return sizes.where(check)
+
+
+def offer_response_latency(offers: DataFrame, lifecycle: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per catalogued offer: how fast receipts were viewed and completed.
+
+    Days from receipt to the claimed view and to the claimed completion, as
+    counts, means and approximate medians and 90th percentiles (rank error about
+    1/accuracy of the count). Offers nobody received keep a row with zeros.
+    """
+    to_view = F.col("viewed_at") - F.col("received_at")
+    to_complete = F.col("completed_at") - F.col("received_at")
+    per_offer = lifecycle.groupBy("offer_id").agg(
+        F.count(F.lit(1)).alias("_receipts"),
+        F.count("viewed_at").alias("_viewed"),
+        F.count("completed_at").alias("_completed"),
+        F.avg(to_view).alias("mean_days_to_view"),
+        F.percentile_approx(to_view, [0.5, 0.9], accuracy).alias("_qv"),
+        F.avg(to_complete).alias("mean_days_to_complete"),
+        F.percentile_approx(to_complete, [0.5, 0.9], accuracy).alias("_qc"),
+    )
+    joined = offers.select("offer_id", "offer_type").join(per_offer, "offer_id", "left")
+    return joined.select(
+        "offer_id",
+        "offer_type",
+        F.coalesce("_receipts", F.lit(0)).cast("long").alias("receipts"),
+        F.coalesce("_viewed", F.lit(0)).cast("long").alias("viewed"),
+        F.coalesce("_completed", F.lit(0)).cast("long").alias("completed"),
+        "mean_days_to_view",
+        F.col("_qv")[0].alias("p50_days_to_view"),
+        F.col("_qv")[1].alias("p90_days_to_view"),
+        "mean_days_to_complete",
+        F.col("_qc")[0].alias("p50_days_to_complete"),
+        F.col("_qc")[1].alias("p90_days_to_complete"),
+    )

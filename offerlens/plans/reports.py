@@ -243,3 +243,8 @@ def campaign_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def offer_response_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per catalogued offer: days from receipt to the claimed view and completion."""
+    return audit.offer_response_latency(core.prepare_offers(spark, source_dir), core.stored_lifecycle(spark, source_dir))

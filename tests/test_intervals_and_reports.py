@@ -161,3 +161,16 @@ def test_grouped_spearman_matches_pandas(spark):
     pdf = pd.DataFrame(rows, columns=["id", "split", "x", "y"])
     for split, part in pdf.groupby("split"):
         assert abs(got[split] - part["x"].rank().corr(part["y"].rank())) < 1e-9
+
+
+def test_response_latency_agrees_with_the_lifecycle(spark, sf001):
+    lc = core.stored_lifecycle(spark, sf001).toPandas()
+    got = {r.offer_id: r for r in reports.offer_response_latency(spark, sf001).collect()}
+    assert sum(r.receipts for r in got.values()) == len(lc)
+    for offer, part in lc.groupby("offer_id"):
+        r = got[offer]
+        assert r.viewed == part.viewed_at.notna().sum()
+        days = (part.viewed_at - part.received_at).dropna()
+        if len(days):
+            assert abs(r.mean_days_to_view - days.mean()) < 1e-9
+            assert days.min() <= r.p50_days_to_view <= r.p90_days_to_view <= days.max()
