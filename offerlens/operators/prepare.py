@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens import settings
@@ -67,9 +67,17 @@ def flatten_events(events: DataFrame) -> DataFrame:
     )
 
 
-def prepare_events(events: DataFrame) -> DataFrame:
-    """One flattened row per distinct event id; repeated deliveries count once."""
-    return flatten_events(events.dropDuplicates(["event_id"]))
+def prepare_events(events: DataFrame, where: Column | None = None) -> DataFrame:
+    """One flattened row per distinct event id; repeated deliveries count once.
+
+    Rows sharing an event id are identical copies, so a filter on the flattened
+    columns may run before the de-duplication without changing the result; a job
+    that needs only some events passes it as ``where`` and shuffles only those.
+    """
+    flat = flatten_events(events)
+    if where is not None:
+        flat = flat.where(where)
+    return flat.dropDuplicates(["transaction_id"])
 
 
 def events_of_kind(events: DataFrame, kind: str) -> DataFrame:

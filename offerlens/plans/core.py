@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import session as sess
+from offerlens import settings
 from offerlens.operators import cohorts, ingest, intervals, lifecycle, prepare
 from offerlens.sources import tables
 
@@ -37,11 +38,33 @@ def prepare_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return prepare.prepare_events(tables.read_offer_events(spark, source_dir))
 
 
+def events_where(spark: SparkSession, source_dir: str, condition: F.Column) -> DataFrame:
+    """Distinct events that satisfy ``condition``, filtered before the de-duplication shuffle."""
+    return prepare.prepare_events(tables.read_offer_events(spark, source_dir), where=condition)
+
+
+def offer_events() -> F.Column:
+    """Receipts, views and completions with an account and an offer."""
+    kinds = F.col("event").isin(settings.RECEIVED, settings.VIEWED, settings.COMPLETED)
+    return kinds & F.col("account_id").isNotNull() & F.col("offer_id").isNotNull()
+
+
+def purchases() -> F.Column:
+    return F.col("event") == settings.PURCHASE
+
+
+def early_events() -> F.Column:
+    """Events of known accounts before the control cut-off."""
+    return F.col("account_id").isNotNull() & (F.col("time_since_test_start") < settings.CONTROL_CUTOFF)
+
+
 # Lifecycle ------------------------------------------------------------------
 
 
 def build_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lifecycle.build_offer_lifecycle(prepare_events(spark, source_dir), prepare_offers(spark, source_dir))
+    return lifecycle.build_offer_lifecycle(
+        events_where(spark, source_dir, offer_events()), prepare_offers(spark, source_dir)
+    )
 
 
 def store_lifecycle(spark: SparkSession, source_dir: str) -> str:
@@ -79,26 +102,25 @@ def treated_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def control_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """Early events of accounts with no offer activity in the first five days."""
-    return cohorts.control_cohort(prepare_events(spark, source_dir)).select(*cohorts.COHORT_COLUMNS)
+    return cohorts.control_cohort(events_where(spark, source_dir, early_events())).select(*cohorts.COHORT_COLUMNS)
 
 
-def _cohort_rows(spark: SparkSession, source_dir: str, events: DataFrame) -> DataFrame:
+def _cohort_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.cohort_rows(
-        cohorts.treated_cohort(stored_lifecycle(spark, source_dir)), cohorts.control_cohort(events)
+        cohorts.treated_cohort(stored_lifecycle(spark, source_dir)),
+        cohorts.control_cohort(events_where(spark, source_dir, early_events())),
     )
 
 
 def forward_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchases and spend in the four days after each cohort row's anchor (0 if none)."""
-    events = prepare_events(spark, source_dir)
-    return cohorts.forward_spend(_cohort_rows(spark, source_dir, events), events)
+    return cohorts.forward_spend(_cohort_rows(spark, source_dir), events_where(spark, source_dir, purchases()))
 
 
 def build_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = prepare_events(spark, source_dir)
     return cohorts.assemble_training_table(
-        _cohort_rows(spark, source_dir, events),
-        events,
+        _cohort_rows(spark, source_dir),
+        events_where(spark, source_dir, purchases()),
         prepare_profiles(spark, source_dir),
         prepare_offers(spark, source_dir),
     )

@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlens import settings
 from offerlens.operators import audit, cohorts, evaluation
 from offerlens.plans import core
 from offerlens.sources import tables
 
 
+
+def receipts() -> F.Column:
+    return F.col("event") == settings.RECEIVED
+
+
+def responses() -> F.Column:
+    return F.col("event").isin(settings.VIEWED, settings.COMPLETED)
+
+
 # Coverage and profile reports -----------------------------------------------
 
 
@@ -85,22 +95,22 @@ def account_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def account_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily purchases and spend per purchasing account, idle days as zeros."""
-    return audit.account_daily_spend(core.prepare_events(spark, source_dir))
+    return audit.account_daily_spend(core.events_where(spark, source_dir, core.purchases()))
 
 
 def approx_accounts_per_offer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipts and approximate distinct receiving accounts per offer id."""
-    return audit.approx_accounts_per_offer(core.prepare_events(spark, source_dir))
+    return audit.approx_accounts_per_offer(core.events_where(spark, source_dir, receipts()))
 
 
 def approx_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile purchase amount per day."""
-    return audit.approx_spend_quantiles(core.prepare_events(spark, source_dir))
+    return audit.approx_spend_quantiles(core.events_where(spark, source_dir, core.purchases()))
 
 
 def offers_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many accounts received each number of offers."""
-    return audit.offers_per_account(core.prepare_events(spark, source_dir))
+    return audit.offers_per_account(core.events_where(spark, source_dir, receipts()))
 
 
 def ordered_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,13 +125,14 @@ def shuffled_preview(spark: SparkSession, source_dir: str, n: int = 20, seed: in
 
 def spend_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each purchasing account's spend and descending percentile rank."""
-    return evaluation.spend_percentile(core.prepare_events(spark, source_dir))
+    return evaluation.spend_percentile(core.events_where(spark, source_dir, core.purchases()))
 
 
 def rank_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spearman correlation of credit limit and 30-day spend."""
     return evaluation.rank_correlation(
-        evaluation.account_spend(core.prepare_events(spark, source_dir)), core.prepare_profiles(spark, source_dir)
+        evaluation.account_spend(core.events_where(spark, source_dir, core.purchases())),
+        core.prepare_profiles(spark, source_dir),
     )
 
 
@@ -130,7 +141,7 @@ def rank_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Views and completions that no receipt claimed."""
-    return audit.unmatched_events(core.prepare_events(spark, source_dir), core.stored_lifecycle(spark, source_dir))
+    return audit.unmatched_events(core.events_where(spark, source_dir, responses()), core.stored_lifecycle(spark, source_dir))
 
 
 def attribution_loss(spark: SparkSession, source_dir: str) -> DataFrame:
