@@ -39,9 +39,16 @@ def table_stream(
     return reader.option("pathGlobFilter", f"{table}*.parquet").option("recursiveFileLookup", "true").parquet(folder)
 
 
-def clean_events(raw: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Flattened events, each id emitted once."""
-    return flatten_events(raw).withWatermark("logged_at", delay).dropDuplicatesWithinWatermark(["transaction_id"])
+def clean_events(raw: DataFrame, delay: str = DEDUP_DELAY, where: F.Column | None = None) -> DataFrame:
+    """Flattened events, each id emitted once.
+
+    Copies of an id are identical, so ``where`` may drop unwanted events before
+    they reach the de-duplication state.
+    """
+    flat = flatten_events(raw)
+    if where is not None:
+        flat = flat.where(where)
+    return flat.withWatermark("logged_at", delay).dropDuplicatesWithinWatermark(["transaction_id"])
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -71,9 +78,10 @@ def run_event_dedup(spark: SparkSession, folder: str, out: str, checkpoint: str,
 def run_offer_counts(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
     """Counts of receipts, views and completions per offer id, rewritten each batch."""
     kinds = [settings.RECEIVED, settings.VIEWED, settings.COMPLETED]
-    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files))
+    wanted = F.col("event").isin(*kinds) & F.col("offer_id").isNotNull()
+    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files), where=wanted)
     counts = (
-        events.where(F.col("event").isin(*kinds) & F.col("offer_id").isNotNull())
+        events
         .groupBy("offer_id", "event")
         .agg(F.count(F.lit(1)).alias("events"))
     )
@@ -94,9 +102,10 @@ def run_daily_spend(spark: SparkSession, folder: str, out: str, checkpoint: str,
     The state is kept per (day, account), which makes the distinct account count
     exact; each batch rolls it up by day and rewrites the small result table.
     """
-    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files))
+    purchases = F.col("event") == settings.PURCHASE
+    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files), where=purchases)
     per_account_day = (
-        events.where(F.col("event") == settings.PURCHASE)
+        events
         .groupBy(F.floor("time_since_test_start").alias("day"), "account_id")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
@@ -164,7 +173,9 @@ def run_offer_lifecycle(
             current = kept.unionByName(rebuilt)
         current.select(*lifecycle.LIFECYCLE_COLUMNS).write.mode("overwrite").parquet(f"{versions}/version={batch_id}")
 
-    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files))
+    kinds = F.col("event").isin(settings.RECEIVED, settings.VIEWED, settings.COMPLETED)
+    wanted = kinds & F.col("account_id").isNotNull() & F.col("offer_id").isNotNull()
+    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files), where=wanted)
     _run(events.writeStream.foreachBatch(process), checkpoint)
 
 
