@@ -137,15 +137,22 @@ def assemble_training_table(
     offers: DataFrame,
     window_days: float = settings.SPEND_WINDOW,
     train_share: int = settings.TRAIN_SHARE,
+    keep_zero_spend: bool = False,
 ) -> DataFrame:
     """Cohort rows with a purchase in their window, their features and the split.
 
-    A row whose window holds no purchase is left out (the target is spend given a
-    purchase); a row whose amounts are all null keeps a null target. Profile and
-    offer features are left-joined, so they are null when missing.
+    By default a row whose window holds no purchase is left out (the target is
+    spend given a purchase); with ``keep_zero_spend`` it stays with target 0.0.
+    A row whose amounts are all null keeps a null target. Profile and offer
+    features are left-joined, so they are null when missing.
     """
-    spend = window_spend(rows, purchases_of(events), window_days)
-    with_target = rows.join(spend.select("transaction_id", "target"), "transaction_id")
+    spend = window_spend(rows, purchases_of(events), window_days).select("transaction_id", "target")
+    if keep_zero_spend:
+        with_target = rows.join(spend.withColumnRenamed("target", "_t"), "transaction_id", "left").select(
+            *rows.columns, F.when(F.col("_t").isNull(), F.lit(0.0)).otherwise(F.col("_t")).alias("target")
+        )
+    else:
+        with_target = rows.join(spend, "transaction_id")
     profile_cols = profiles.select("account_id", "age", "credit_card_limit", "gender", "account_age")
     offer_cols = offers.select(
         "offer_id",

@@ -174,3 +174,21 @@ def test_response_latency_agrees_with_the_lifecycle(spark, sf001):
         if len(days):
             assert abs(r.mean_days_to_view - days.mean()) < 1e-9
             assert days.min() <= r.p50_days_to_view <= r.p90_days_to_view <= days.max()
+
+
+def test_training_table_keeps_zero_spend_rows_on_request(spark):
+    evs = h.events(spark, "R0 V1 P20")
+    offers = h.offers(spark, {h.OFFER: 7.0})
+    from offerlens.operators import lifecycle as lc_ops
+
+    lc = lc_ops.build_offer_lifecycle(evs, offers)
+    rows = cohorts.cohort_rows(cohorts.treated_cohort(lc), cohorts.control_cohort(evs))
+    profiles = spark.createDataFrame([("a1", 30, 1000.0, "F", 10)], "account_id string, age bigint, credit_card_limit double, gender string, account_age int")
+    assert cohorts.assemble_training_table(rows, evs, profiles, offers).count() == 0
+    kept = cohorts.assemble_training_table(rows, evs, profiles, offers, keep_zero_spend=True).collect()
+    assert [(r.transaction_id, r.target) for r in kept] == [(1, 0.0)]
+
+
+def test_training_plan_has_no_cartesian_or_python_step(spark, sf001):
+    plan = core.build_training_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Cartesian" not in plan and "Python" not in plan and "ArrowEval" not in plan
