@@ -170,8 +170,11 @@ class SpendModel:
         return scored.select(*kept, F.col("prediction").alias(out))
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        """RMSE, R² and Spearman per split of this model's own predictions."""
-        return regression_metrics(self.score(rows))
+        """RMSE, R² and Spearman per split of this model's own predictions.
+
+        The scored rows are kept for the metric and ranking passes that read them.
+        """
+        return regression_metrics(self.score(rows).persist())
 
     @property
     def gbt(self):
