@@ -465,3 +465,25 @@ def offer_response_latency(offers: DataFrame, lifecycle: DataFrame, accuracy: in
         F.col("_qc")[0].alias("p50_days_to_complete"),
         F.col("_qc")[1].alias("p90_days_to_complete"),
     )
+
+
+def cohort_balance(training: DataFrame, features: list[str]) -> DataFrame:
+    """Per split and cohort: rows, and per feature its mean and share of missing values.
+
+    Large differences between the treated and control rows of a split flag
+    cohorts that are not comparable before any model is fitted.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for f in features:
+        aggs += [
+            F.avg(F.col(f).cast("double")).alias(f"{f}__mean"),
+            F.avg(F.col(f).isNull().cast("double")).alias(f"{f}__missing"),
+        ]
+    wide = training.groupBy("split", "is_offer").agg(*aggs)
+    pairs = ", ".join(f"'{f}', `{f}__mean`, `{f}__missing`" for f in features)
+    return wide.select(
+        "split",
+        "is_offer",
+        "rows",
+        F.expr(f"stack({len(features)}, {pairs}) as (feature, mean, missing_share)"),
+    )

@@ -148,3 +148,10 @@ def shapley_dependence(spark: SparkSession, source_dir: str) -> DataFrame:
     numeric = [f for f in M.FULL_FEATURES if f != M.CATEGORY]
     values = shapley_values(spark, source_dir).where(F.col("feature") != M.CATEGORY)
     return explain.shapley_dependence(values, train, numeric)
+
+
+def prediction_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full-model predictions per split in twenty equal-width bins."""
+    training = core.stored_training_table(spark, source_dir)
+    scored = stored_model(spark, source_dir, M.full_model()).score(training)
+    return evaluation.equal_width_histogram(scored, "prediction", ["split"])

@@ -259,3 +259,10 @@ def campaign_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def offer_response_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per catalogued offer: days from receipt to the claimed view and completion."""
     return audit.offer_response_latency(core.prepare_offers(spark, source_dir), core.stored_lifecycle(spark, source_dir))
+
+
+def cohort_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per split and cohort: profile feature means and missing shares."""
+    return audit.cohort_balance(
+        core.stored_training_table(spark, source_dir), ["age", "credit_card_limit", "account_age"]
+    )

@@ -192,3 +192,13 @@ def test_training_table_keeps_zero_spend_rows_on_request(spark):
 def test_training_plan_has_no_cartesian_or_python_step(spark, sf001):
     plan = core.build_training_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_cohort_balance_matches_the_training_table(spark, sf001):
+    training = core.stored_training_table(spark, sf001).toPandas()
+    got = {(r.split, r.is_offer, r.feature): r for r in reports.cohort_balance(spark, sf001).collect()}
+    for (split, is_offer), part in training.groupby(["split", "is_offer"]):
+        r = got[(split, bool(is_offer), "age")]
+        assert r.rows == len(part)
+        assert abs(r.missing_share - part.age.isna().mean()) < 1e-12
+        assert abs(r.mean - part.age.dropna().mean()) < 1e-9

@@ -159,3 +159,11 @@ def test_shapley_values_add_up_to_predictions(spark, planted, scratch):
     summary = explain.shapley_summary(values).orderBy("rank").collect()
     assert summary[0].feature == "age"
     assert [r.rank for r in summary] == list(range(1, len(M.FULL_FEATURES) + 1))
+
+
+def test_prediction_histogram_counts_every_row(planted):
+    from offerlens.operators.evaluation import equal_width_histogram
+
+    scored = M.full_model(SMALL).fit(planted).score(planted)
+    hist = equal_width_histogram(scored, "prediction", ["split"]).collect()
+    assert sum(r.rows for r in hist) == planted.count() and len(hist) == 40
