@@ -215,3 +215,35 @@ def daily_spine(expiries: DataFrame, account_ids: DataFrame, days: int = setting
     )
     w = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return filled.withColumn("n_offers", F.sum(F.col("offer_received") - F.col("offer_end")).over(w).cast("long"))
+
+
+def peak_live_offers(expiries: DataFrame, account_ids: DataFrame) -> DataFrame:
+    """Per account, the most offers live on one day, without filling idle days.
+
+    An idle day repeats the running count of the last active day before it, or 0
+    before the first one, so the peak over the filled calendar is the peak over
+    active days, raised to 0 for listed accounts whose first active day is after
+    day 0 (and 0 for listed accounts with no activity). Returns account_id and
+    max_n_offers, the same as the maximum over ``daily_spine``.
+    """
+    counts = (
+        expiries.where(F.col("account_id").isNotNull() & F.col("time_since_test_start").isNotNull())
+        .groupBy("account_id", F.floor("time_since_test_start").cast("long").alias("day"))
+        .agg(
+            (
+                F.count(F.when(F.col("event") == settings.RECEIVED, 1))
+                - F.count(F.when(F.col("event") == settings.OFFER_END, 1))
+            ).alias("net")
+        )
+    )
+    w = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active = (
+        counts.withColumn("n_offers", F.sum("net").over(w))
+        .groupBy("account_id")
+        .agg(F.max("n_offers").alias("_peak"), F.min("day").alias("_first_day"))
+    )
+    listed = account_ids.select("account_id").distinct().withColumn("_listed", F.lit(True))
+    joined = listed.join(active, "account_id", "full")
+    idle_before = F.coalesce(F.col("_listed"), F.lit(False)) & (F.col("_first_day").isNull() | (F.col("_first_day") > 0))
+    peak = F.when(idle_before, F.greatest(F.coalesce(F.col("_peak"), F.lit(0)), F.lit(0))).otherwise(F.col("_peak"))
+    return joined.select("account_id", peak.cast("long").alias("max_n_offers"))

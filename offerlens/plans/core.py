@@ -174,7 +174,8 @@ def daily_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def peak_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many accounts reached each peak number of simultaneously live offers."""
-    peaks = daily_spine(spark, source_dir).groupBy("account_id").agg(F.max("n_offers").alias("max_n_offers"))
+    profile_ids = tables.read_account_profiles(spark, source_dir).select(F.col("id").alias("account_id"))
+    peaks = intervals.peak_live_offers(expiry_events(spark, source_dir), profile_ids)
     return peaks.groupBy("max_n_offers").agg(F.count(F.lit(1)).alias("accounts"))
 
 

@@ -202,3 +202,16 @@ def test_cohort_balance_matches_the_training_table(spark, sf001):
         assert r.rows == len(part)
         assert abs(r.missing_share - part.age.isna().mean()) < 1e-12
         assert abs(r.mean - part.age.dropna().mean()) < 1e-9
+
+
+def test_peak_without_filling_equals_peak_over_the_filled_calendar(spark, odd):
+    spine_peaks = {
+        r.account_id: r.m
+        for r in core.daily_spine(spark, odd).groupBy("account_id").agg(F.max("n_offers").alias("m")).collect()
+    }
+    profile_ids = spark.read.parquet(f"{odd}/account_profiles.parquet").select(F.col("id").alias("account_id"))
+    direct = {
+        r.account_id: r.max_n_offers
+        for r in intervals.peak_live_offers(core.expiry_events(spark, odd), profile_ids).collect()
+    }
+    assert direct == spine_peaks
