@@ -65,11 +65,10 @@ def validate_lines(drops: DataFrame) -> DataFrame:
 
 def parse_valid_lines(validated: DataFrame) -> DataFrame:
     """Valid lines read with the declared event schema, as raw log rows plus their origin."""
-    parsed = F.from_json(F.col("line"), schemas.OFFER_EVENTS, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"})
+    parsed = F.from_json(F.col("line"), schemas.DROP_LINE)
     rows = validated.where("valid").select("drop_file", "line_no", parsed.alias("_e"))
-    return rows.select("drop_file", "line_no", "_e.*").withColumn(
-        "logged_at", F.coalesce(F.col("logged_at"), F.try_to_timestamp(F.col("logged_at").cast("string")))
-    )
+    # The same text-to-time rule that validated the line reads its time.
+    return rows.select("drop_file", "line_no", "_e.*").withColumn("logged_at", F.try_to_timestamp(F.col("logged_at")))
 
 
 def quarantine(validated: DataFrame) -> DataFrame:

@@ -51,17 +51,9 @@ EVENT_DROPS = T.StructType(
     ]
 )
 
-# One JSON line of a drop file. Every field is read as text first so that a
-# wrongly typed value can be told apart from a missing one.
-DROP_LINE_TEXT = T.StructType(
-    [
-        T.StructField("event_id", T.StringType()),
-        T.StructField("account_id", T.StringType()),
-        T.StructField("event", T.StringType()),
-        T.StructField("time_since_test_start", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("logged_at", T.StringType()),
-    ]
+# One JSON line of a drop file: the event layout with logged_at as ISO-8601 text.
+DROP_LINE = T.StructType(
+    [f if f.name != "logged_at" else T.StructField("logged_at", T.StringType()) for f in OFFER_EVENTS.fields]
 )
 
 # The flattened event row every later operator works on.
