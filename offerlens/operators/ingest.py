@@ -90,12 +90,11 @@ MERGED_COLUMNS = [
 
 def new_drop_events(valid_rows: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Drop events whose id is not known yet, one per id (the earliest file and line wins)."""
-    first = valid_rows.withColumn("_pos", F.struct("drop_file", "line_no")).groupBy("event_id").agg(
-        F.min("_pos").alias("_pos")
-    )
-    chosen = valid_rows.join(
-        first.select("event_id", F.col("_pos.drop_file").alias("drop_file"), F.col("_pos.line_no").alias("line_no")),
-        ["event_id", "drop_file", "line_no"],
+    payload = [c for c in valid_rows.columns if c != "event_id"]
+    chosen = (
+        valid_rows.groupBy("event_id")
+        .agg(F.min_by(F.struct(*payload), F.struct("drop_file", "line_no")).alias("_row"))
+        .select("event_id", "_row.*")
     )
     fresh = chosen.join(known_ids.select(F.col("transaction_id").alias("event_id")), "event_id", "left_anti")
     return flatten_events(fresh).withColumn("source", F.lit("drop")).select(*MERGED_COLUMNS)
