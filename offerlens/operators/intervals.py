@@ -16,7 +16,7 @@ from offerlens import settings
 _END, _QUERY_START, _QUERY_END, _START = 0, 1, 2, 3
 
 
-def overlap_counts(intervals: DataFrame, carry: list[str] | None = None) -> DataFrame:
+def overlap_counts(intervals: DataFrame, carry: list[str] | None = None, bucket_days: float = 1.0) -> DataFrame:
     """Per interval, how many other intervals of the same account strictly overlap it.
 
     ``intervals`` holds account_id, transaction_id, start and end. Interval r
@@ -28,11 +28,13 @@ def overlap_counts(intervals: DataFrame, carry: list[str] | None = None) -> Data
         n(a) = #{start < a.end} - #{end <= a.start} - [a has length]
                + [a has no length] * #{zero-length intervals at a.start}
 
-    This is O(n log n) per account where a self-join would be quadratic. Each
-    interval emits its four sweep markers with one ``explode``, and the columns
-    named in ``carry`` ride along on one marker, so no join back is needed.
-    Returns account_id, transaction_id, start, end, the carried columns and
-    n_overlapping_offers.
+    Each interval emits four sweep markers with one ``explode`` (no self-join).
+    The running counts are split by (account, day bucket): a window per bucket
+    counts within the day, and a table with one row per (account, bucket) gives
+    the counts of the earlier buckets, so even an account holding a large share
+    of all intervals is swept by many tasks. The columns named in ``carry`` ride
+    along on one marker, so no join back is needed. Returns account_id,
+    transaction_id, start, end, the carried columns and n_overlapping_offers.
     """
     carry = [c for c in (carry or []) if c not in ("account_id", "transaction_id", "start", "end")]
     payload = F.struct(*[F.col(c) for c in carry]) if carry else F.lit(None)
@@ -53,23 +55,42 @@ def overlap_counts(intervals: DataFrame, carry: list[str] | None = None) -> Data
         marker("end", _QUERY_END, 0, 0, True),
         marker("start", _START, 1, 0, False),
     )
-    sweep = intervals.select("account_id", "transaction_id", "start", "end", F.explode(markers).alias("m")).select(
-        "account_id", "transaction_id", "start", "end", "m.*"
+    sweep = (
+        intervals.select("account_id", "transaction_id", "start", "end", F.explode(markers).alias("m"))
+        .select("account_id", "transaction_id", "start", "end", "m.*")
+        .withColumn("bucket", F.floor(F.col("t") / bucket_days))
+        .withColumn("zero", (F.col("start") == F.col("end")).cast("int"))
+    )
+    within = Window.partitionBy("account_id", "bucket").orderBy("t", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    at_point = Window.partitionBy("account_id", "bucket", "t")
+    sweep = (
+        sweep.withColumn("local_starts", F.sum("start_inc").over(within))
+        .withColumn("local_ends", F.sum("end_inc").over(within))
+        .withColumn("zero_here", F.sum(F.when(F.col("kind") == _START, F.col("zero")).otherwise(0)).over(at_point))
     )
-    w = Window.partitionBy("account_id").orderBy("t", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sweep = sweep.withColumn("starts_before", F.sum("start_inc").over(w)).withColumn(
-        "ends_upto", F.sum("end_inc").over(w)
+    # One row per (account, bucket): the counts of all earlier buckets of the account.
+    daily = sweep.groupBy("account_id", "bucket").agg(
+        F.sum("start_inc").alias("_s"), F.sum("end_inc").alias("_e")
+    )
+    before = Window.partitionBy("account_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = daily.select(
+        "account_id",
+        "bucket",
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_starts_off"),
+        F.coalesce(F.sum("_e").over(before), F.lit(0)).alias("_ends_off"),
     )
-    counted = sweep.groupBy("account_id", "transaction_id").agg(
-        F.max(F.when(F.col("kind") == _QUERY_END, F.col("starts_before"))).alias("starts_before"),
-        F.max(F.when(F.col("kind") == _QUERY_START, F.col("ends_upto"))).alias("ends_upto"),
+    queries = sweep.where(F.col("kind").isin(_QUERY_START, _QUERY_END)).join(offsets, ["account_id", "bucket"])
+    counted = queries.groupBy("account_id", "transaction_id").agg(
+        F.max(F.when(F.col("kind") == _QUERY_END, F.col("_starts_off") + F.col("local_starts"))).alias("starts_before"),
+        F.max(F.when(F.col("kind") == _QUERY_START, F.col("_ends_off") + F.col("local_ends"))).alias("ends_upto"),
+        F.max(F.when(F.col("kind") == _QUERY_START, F.col("zero_here"))).alias("zero_here"),
         F.first("start").alias("start"),
         F.first("end").alias("end"),
         F.first("payload", ignorenulls=True).alias("payload"),
     )
     zero = F.col("start") == F.col("end")
-    points = Window.partitionBy("account_id", "start")
-    counted = counted.withColumn("zero_here", F.sum(F.when(zero, 1).otherwise(0)).over(points))
     n = (
         F.col("starts_before")
         - F.col("ends_upto")

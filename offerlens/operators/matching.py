@@ -57,9 +57,9 @@ def claim_on_timeline(timeline: DataFrame, names: list[str]) -> DataFrame:
     ``timeline`` holds account_id, offer_id, transaction_id, t, kind (0 for a
     receipt, 1 for a response), ended_at (receipts only) and one 0/1 column
     ``is_<name>`` per pass. All windows share the (account, offer) partitioning,
-    so the timeline is shuffled once, by account.
+    so the timeline is shuffled once, and a busy account spreads over its offers.
     """
-    timeline = timeline.repartition("account_id")
+    timeline = timeline.repartition(*GROUP)
     running = Window.partitionBy(*GROUP).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_receipt = F.col("kind") == 0
     for n in names:
