@@ -146,3 +146,23 @@ def test_streamed_drop_ingest_equals_batch_and_ignores_replays(spark, sf001, scr
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
     quarantined = spark.read.parquet(f"{scratch}/state/quarantine")
     assert quarantined.count() == bad.count()
+
+
+def test_streamed_account_activity_survives_a_restart(spark, sf001, scratch):
+    import os
+    import shutil
+
+    from offerlens.operators import audit
+
+    staged = f"{scratch}/staged"
+    live = f"{scratch}/live"
+    os.makedirs(staged)
+    os.makedirs(live)
+    files = split_table(sf001, "offer_events", staged, 2)
+    shutil.copy(files[0], live)
+    streams.run_account_activity(spark, live, f"{scratch}/activity", f"{scratch}/ck")
+    shutil.copy(files[1], live)
+    streams.run_account_activity(spark, live, f"{scratch}/activity", f"{scratch}/ck")
+    got = sorted(spark.read.parquet(f"{scratch}/activity").collect(), key=repr)
+    expected = sorted(audit.account_activity(core.prepare_events(spark, sf001)).collect(), key=repr)
+    assert got == expected
