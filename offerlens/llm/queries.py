@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import decontamination, line_dedup, mixing, quality_rules, simhash
+from offerlens.llm import byte_network, chat, decontamination, html_text, line_dedup, mixing, quality_rules, simhash, url_filter
+
+
+# Sites and sections that are judged by hand.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +57,30 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judged(counted, quality_rules.cutoffs(counted, _table(spark, folder, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *[f"counts.{name}" for name in counts], "base_failed", "kept")
+
+
+def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Dialogues as training texts, one for each speaker's view."""
+    return chat.perspectives(_table(spark, folder, "conversations"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages with the parts of their address and whether it is allowed."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    verdict = url_filter.verdicts(F.col("url"), url_filter.learn(pages), URL_RULES)
+    return pages.select("page_id", verdict.alias("judged")).select("page_id", "judged.*")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages with the text of their article."""
+    pages = _table(spark, folder, "pages")
+    return pages.select("page_id", "url", html_text.article(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the probability that they are good; a fifth of all ids is held out from training."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    network = byte_network.learn(documents.select("doc_id", "text"), labels.where(~held_out))
+    scored = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), byte_network.score(F.col("text"), network).alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.3)"))
