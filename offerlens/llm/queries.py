@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import byte_network, chat, decontamination, html_text, line_dedup, mixing, quality_rules, simhash, url_filter
+from offerlens.llm import byte_network, chat, decontamination, html_text, line_dedup, mixing, quality_rules, repeated_passages, simhash, url_filter
 
 
 # Sites and sections that are judged by hand.
@@ -84,3 +84,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     network = byte_network.learn(documents.select("doc_id", "text"), labels.where(~held_out))
     scored = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), byte_network.score(F.col("text"), network).alias("score"))
     return scored.withColumn("predicted", F.expr("int(score >= 0.3)"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the bytes that occur elsewhere too, and a digest of what stays."""
+    return repeated_passages.without_repeats(_table(spark, folder, "documents"))
