@@ -14,7 +14,8 @@ from the anchor on are sorted. Then, for all intervals of the order at once, the
 preceding byte is put in front: a stable sort by that byte gives the new order,
 and what neighbours have in common grows by one. A string is repeated as soon as
 its common prefix with a neighbour reaches ``LENGTH``; suffixes that can't reach
-it any more are left out. Anchors with very many contexts are cut into slices,
+it any more are left out. Equal contexts (copies, or text that repeats itself) are
+searched as one. Anchors with very many different contexts are cut into slices,
 and every two slices meet in a task.
 
 Nulls: a null text is empty. Copies of a text are searched once and lose
@@ -145,13 +146,16 @@ def _repeats(length: int):
 
     def search(rows: pa.Table) -> pa.RecordBatch:
         group = np.cumsum(np.append(False, np.any([np.diff(rows[name].to_numpy()) != 0 for name in keys], axis=0)))
-        before, start = rows["before"].to_numpy(), rows["start"].to_numpy()
-        row, step = repeated_starts(group, before, rows["context"].to_pylist(), length)
-        at = np.unique(row << 40 | (start + before)[row] - step)  # the start's place in its text
+        before, contexts = rows["before"].to_numpy(), rows["context"].to_pylist()
+        row, step = repeated_starts(group, before, contexts, length)
+        several = np.flatnonzero(rows["several"].to_numpy())  # all their strings are repeated
+        counts = np.array([len(contexts[i]) - length + 1 for i in several], dtype=np.int64)
+        all_of = np.repeat(several, counts) << 40 | np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = np.union1d(row << 40 | before[row] - step, all_of)  # each start's place in its context
         begins = np.flatnonzero(np.append(True, np.diff(at) != 1)) if len(at) else np.zeros(0, dtype=np.int64)
         first, last = at[begins], at[np.append(begins[1:], len(at)) - 1] if len(at) else at
         places = (1 << 40) - 1
-        return pa.RecordBatch.from_arrays([rows["version"].combine_chunks().take(pa.array(first >> 40)), pa.array(first & places), pa.array((last & places) + length)], ["version", "begin", "end"])
+        return pa.RecordBatch.from_arrays([rows["same"].combine_chunks().take(pa.array(first >> 40)), pa.array(first & places), pa.array((last & places) + length)], ["same", "begin", "end"])
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -204,14 +208,17 @@ def distinct_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     different = rows.groupBy("version").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     contexts = different.join(places, "version").select("version", "text", "places").mapInArrow(_contexts(length), "anchor long, version long, start long, before long, context binary")
-    contexts = settled(contexts)
-    large = settled(contexts.groupBy("anchor").count().where(F.col("count") > _SLICE).select("anchor", F.ceil(F.col("count") / _SLICE).cast("int").alias("slices")))
+    contexts = settled(contexts.withColumn("same", F.xxhash64("before", "context")))
+    searched = contexts.groupBy("anchor", "same", "before", "context").agg((F.count("*") > 1).alias("several"))
+    large = contexts.groupBy("anchor", "same").count().groupBy("anchor").count().where(F.col("count") > _SLICE)
+    large = settled(large.select("anchor", F.ceil(F.col("count") / _SLICE).cast("int").alias("slices")))
     slices = F.coalesce("slices", F.lit(1))
-    sliced = contexts.join(sent_if_small(large), "anchor", "left").withColumn("own", F.pmod("version", slices).cast("int"))
+    sliced = searched.join(sent_if_small(large), "anchor", "left").withColumn("own", F.pmod("same", slices).cast("int"))
     met = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    ordered = met.select("anchor", "low", "high", "version", "start", "before", "context").repartition("anchor", "low", "high").sortWithinPartitions("anchor", "low", "high")
-    ranges = ordered.mapInArrow(_repeats(length), "version long, begin long, end long")
-    marked = ranges.groupBy("version").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    ordered = met.select("anchor", "low", "high", "same", "before", "context", "several").repartition("anchor", "low", "high").sortWithinPartitions("anchor", "low", "high")
+    ranges = ordered.mapInArrow(_repeats(length), "same long, begin long, end long")
+    placed = contexts.select("version", "start", "same").join(ranges, "same")
+    marked = placed.groupBy("version").agg(F.collect_set(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("ranges"))
     return different.join(marked, "version", "left").select("version", _cut(length)("text", "copies", "ranges").alias("left")).select("version", "left.*")
 
 
