@@ -1,15 +1,15 @@
 """Structured Streaming jobs over the event log and the raw drop files.
 
-The log is read as a file stream. Repeated deliveries carry the same event id
-and ``logged_at``, so ``dropDuplicatesWithinWatermark`` on the id with a
-watermark on ``logged_at`` removes them while keeping state bounded: an id is
-forgotten once the watermark has passed its logging time plus the delay, and a
-copy arriving after that is older than the watermark and dropped as well.
-
-Every job keeps its progress in a checkpoint folder, so a stopped job resumes
-where it left off. Sinks are exactly-once: the file sink commits through its
-own log, and ``foreachBatch`` writers overwrite one folder per batch id, so a
-batch replayed after a failure replaces its own output instead of adding to it.
+The log is read as a file stream. An event may arrive at any time, in any file,
+and again later. Each batch therefore stores its new events by the day they were
+logged, and drops those that earlier batches stored for the same days: repeated
+deliveries carry the same ``logged_at``. No event is lost for arriving late, and no
+state grows in memory.
+
+Running results are partial sums, one folder for each batch, and added up on read.
+Every job keeps its progress in a checkpoint folder, so a stopped job resumes where
+it left off; a batch replayed after a failure overwrites its own folders instead of
+adding to them.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlens import session as sess
 from offerlens import settings
@@ -25,117 +26,128 @@ from offerlens.operators import ingest, lifecycle
 from offerlens.operators.prepare import flatten_events, prepare_events, prepare_offers
 from offerlens.sources import schemas, tables
 
-DEDUP_DELAY = "30 days"
-ACCOUNT_BUCKETS = 64
+ACCOUNT_BUCKETS = 64  # parts of the lifecycle table; a batch rewrites those it touches
+
+_UNDATED = -1         # day of events without ``logged_at``
+_STORED_EVENTS = T.StructType([*schemas.PREPARED_EVENTS.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType()), T.StructField("logged_day", T.IntegerType())])
 
 
 def table_stream(
     spark: SparkSession, folder: str, table: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream of one table: its Parquet files in ``folder`` (``<table>.parquet`` or ``<table>/``)."""
+    """A file stream of one table: ``<table>.parquet`` as a file or folder, or numbered files ``<table>-*``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").option("recursiveFileLookup", "true").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}[.-]*")
+
 
+def _stored(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(_STORED_EVENTS).parquet(store)
 
-def clean_events(raw: DataFrame, delay: str = DEDUP_DELAY, where: F.Column | None = None) -> DataFrame:
-    """Flattened events, each id emitted once.
 
-    Copies of an id are identical, so ``where`` may drop unwanted events before
-    they reach the de-duplication state.
+def store_new_events(batch: DataFrame, batch_id: int, store: str, where: F.Column | None = None) -> DataFrame:
+    """Stores the events of a batch that no earlier one had, and returns them.
+
+    Copies of an event are identical, so ``where`` may drop unwanted events first.
     """
-    flat = flatten_events(raw)
+    spark = batch.sparkSession
+    events = flatten_events(batch)
     if where is not None:
-        flat = flat.where(where)
-    return flat.withWatermark("logged_at", delay).dropDuplicatesWithinWatermark(["transaction_id"])
+        events = events.where(where)
+    events = (
+        events.dropDuplicates(["transaction_id"])
+        .withColumn("bucket", F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS)))
+        .withColumn("logged_day", F.coalesce(F.unix_date(F.to_date("logged_at")), F.lit(_UNDATED)))
+    )
+    if batch_id:
+        days = [row[0] for row in events.select("logged_day").distinct().collect()]  # calendar days: few, whatever the data
+        earlier = _stored(spark, store).where((F.col("batch") < batch_id) & F.col("logged_day").isin(days))
+        events = events.join(earlier.select("transaction_id"), "transaction_id", "left_anti")
+    events.write.mode("overwrite").partitionBy("logged_day").parquet(f"{store}/batch={batch_id}")
+    return _stored(spark, store).where(F.col("batch") == batch_id)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _overwrite_each_batch(path: str, shape: Callable[[DataFrame], DataFrame] | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (shape(batch) if shape else batch).write.mode("overwrite").parquet(path)
+def _run_on_new_events(
+    spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None, where: F.Column | None, partial: Callable[[DataFrame], DataFrame] | None
+) -> None:
+    """Stores new events under ``out/events`` and what ``partial`` makes of each batch under ``out/partial``."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = store_new_events(batch, batch_id, f"{out}/events", where)
+        if partial:
+            partial(new).write.mode("overwrite").parquet(f"{out}/partial/batch={batch_id}")
 
-    return write
+    _run(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files), process, checkpoint)
 
 
 # Event de-duplication -------------------------------------------------------
 
 
 def run_event_dedup(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Append each distinct event once to the clean event table at ``out``."""
-    stream = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files))
-    _run(stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    """Add each distinct event once to the clean event table under ``out``."""
+    _run_on_new_events(spark, folder, out, checkpoint, max_files, None, None)
+
+
+def clean_events(spark: SparkSession, out: str) -> DataFrame:
+    return _stored(spark, f"{out}/events").select(*schemas.PREPARED_EVENTS.names)
 
 
 # Running aggregates -----------------------------------------------------------
 
 
 def run_offer_counts(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Counts of receipts, views and completions per offer id, rewritten each batch."""
+    """Counts of receipts, views and completions per offer id, for ``offer_counts`` to add up."""
     kinds = [settings.RECEIVED, settings.VIEWED, settings.COMPLETED]
     wanted = F.col("event").isin(*kinds) & F.col("offer_id").isNotNull()
-    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files), where=wanted)
-    counts = (
-        events
-        .groupBy("offer_id", "event")
-        .agg(F.count(F.lit(1)).alias("events"))
-    )
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
+    count = lambda events: events.groupBy("offer_id", "event").agg(F.count(F.lit(1)).alias("events"))
+    _run_on_new_events(spark, folder, out, checkpoint, max_files, wanted, count)
 
 
-def _daily_rollup(per_account_day: DataFrame) -> DataFrame:
-    return per_account_day.groupBy("day").agg(
-        F.sum("purchases").alias("purchases"),
-        F.sum("spend").cast("double").alias("spend"),
-        F.count("account_id").alias("accounts"),
-    )
+def offer_counts(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/partial").groupBy("offer_id", "event").agg(F.sum("events").alias("events"))
 
 
 def run_daily_spend(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Purchases, spend and distinct accounts per day, late rows counted on their event day.
+    """Purchases and spend per day and account, late rows counted on their event day, for ``daily_spend`` to add up."""
 
-    The state is kept per (day, account), which makes the distinct account count
-    exact; each batch rolls it up by day and rewrites the small result table.
-    """
-    purchases = F.col("event") == settings.PURCHASE
-    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files), where=purchases)
-    per_account_day = (
-        events
-        .groupBy(F.floor("time_since_test_start").alias("day"), "account_id")
-        .agg(
-            F.count(F.lit(1)).alias("purchases"),
-            F.sum(F.col("transaction_amount").cast("decimal(18,2)")).alias("spend"),
-        )
+    def spend(events: DataFrame) -> DataFrame:
+        amount = F.col("transaction_amount").cast("decimal(18,2)")
+        return events.groupBy(F.floor("time_since_test_start").alias("day"), "account_id").agg(F.count(F.lit(1)).alias("purchases"), F.sum(amount).alias("spend"))
+
+    _run_on_new_events(spark, folder, out, checkpoint, max_files, F.col("event") == settings.PURCHASE, spend)
+
+
+def daily_spend(spark: SparkSession, out: str) -> DataFrame:
+    """Purchases, spend and distinct accounts per day."""
+    per_account = spark.read.parquet(f"{out}/partial").groupBy("day", "account_id").agg(F.sum("purchases").alias("purchases"), F.sum("spend").alias("spend"))
+    return per_account.groupBy("day").agg(
+        F.sum("purchases").alias("purchases"), F.sum("spend").cast("double").alias("spend"), F.count("account_id").alias("accounts")
     )
-    writer = per_account_day.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out, _daily_rollup))
-    _run(writer, checkpoint)
 
 
 def run_account_activity(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Per-account event count and first and last event time."""
-    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files))
-    activity = events.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("time_since_test_start").alias("first_time"),
-        F.max("time_since_test_start").alias("last_time"),
-    )
-    _run(activity.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
+    """Event counts and first and last event times per account, for ``account_activity`` to add up."""
 
+    def activity(events: DataFrame) -> DataFrame:
+        time = "time_since_test_start"
+        return events.groupBy("account_id").agg(F.count(F.lit(1)).alias("events"), F.min(time).alias("first_time"), F.max(time).alias("last_time"))
 
-# Lifecycle maintenance --------------------------------------------------------
+    _run_on_new_events(spark, folder, out, checkpoint, max_files, None, activity)
+
+
+def account_activity(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/partial").groupBy("account_id").agg(
+        F.sum("events").alias("events"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    )
 
 
-def _latest_version(spark: SparkSession, path: str, before: int) -> int | None:
-    found = tables.read_table_if_present(spark, path)
-    if found is None:
-        return None
-    row = found.where(F.col("version") < before).agg(F.max("version")).first()
-    return row[0] if row is not None else None
+# Lifecycle maintenance --------------------------------------------------------
 
 
 def run_offer_lifecycle(
@@ -143,48 +155,29 @@ def run_offer_lifecycle(
 ) -> None:
     """Keep the lifecycle table current as events arrive.
 
-    Each batch's events are appended to a clean event store, bucketed by account.
-    Only accounts present in the batch can change, so their lifecycle rows are
-    rebuilt from all of their events (the bucket column lets the scan prune) and
-    upserted: the new version is the previous one without those accounts plus
-    their rebuilt rows, written under its batch id.
+    The table is cut into buckets of accounts. A batch rebuilds the buckets that it
+    has new events for, from all their events, and stores them under its id; of
+    each bucket the newest version counts.
     """
     offers = prepare_offers(catalog)
-    store = f"{out}/events"
-    versions = f"{out}/lifecycle"
+    kinds = F.col("event").isin(settings.RECEIVED, settings.VIEWED, settings.COMPLETED)
+    wanted = kinds & F.col("account_id").isNotNull() & F.col("offer_id").isNotNull()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("bucket", F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS)))
-        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/batch={batch_id}")
-        touched = bucketed.where(F.col("account_id").isNotNull()).select("bucket", "account_id").distinct()
-        history = spark.read.parquet(store).where(F.col("batch") <= batch_id)
-        affected = history.join(touched, ["bucket", "account_id"], "left_semi").drop("bucket", "batch")
-        rebuilt = lifecycle.build_offer_lifecycle(affected, offers)
-        previous = _latest_version(spark, versions, batch_id)
-        if previous is None:
-            current = rebuilt
-        else:
-            kept = (
-                spark.read.parquet(versions)
-                .where(F.col("version") == previous)
-                .drop("version")
-                .join(touched.select("account_id"), "account_id", "left_anti")
-            )
-            current = kept.unionByName(rebuilt)
-        current.select(*lifecycle.LIFECYCLE_COLUMNS).write.mode("overwrite").parquet(f"{versions}/version={batch_id}")
+        new = store_new_events(batch, batch_id, f"{out}/events", wanted)
+        touched = [row[0] for row in new.select("bucket").distinct().collect()]  # at most ACCOUNT_BUCKETS
+        history = _stored(spark, f"{out}/events").where((F.col("batch") <= batch_id) & F.col("bucket").isin(touched))
+        rebuilt = lifecycle.build_offer_lifecycle(history.select(*schemas.PREPARED_EVENTS.names), offers)
+        rebuilt = rebuilt.select(*lifecycle.LIFECYCLE_COLUMNS).withColumn("bucket", F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS)))
+        rebuilt.write.mode("overwrite").parquet(f"{out}/lifecycle/version={batch_id}")
 
-    kinds = F.col("event").isin(settings.RECEIVED, settings.VIEWED, settings.COMPLETED)
-    wanted = kinds & F.col("account_id").isNotNull() & F.col("offer_id").isNotNull()
-    events = clean_events(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files), where=wanted)
-    _run(events.writeStream.foreachBatch(process), checkpoint)
+    _run(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files), process, checkpoint)
 
 
 def current_lifecycle(spark: SparkSession, out: str) -> DataFrame:
-    versions = f"{out}/lifecycle"
-    latest = _latest_version(spark, versions, 1 << 62)
-    if latest is None:
-        raise FileNotFoundError(f"no lifecycle version under {versions}")
-    return spark.read.parquet(versions).where(F.col("version") == latest).drop("version")
+    versions = tables.read_table(spark, f"{out}/lifecycle")
+    newest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
+    return versions.join(F.broadcast(newest), ["bucket", "version"]).drop("bucket", "version")  # one row for each bucket
 
 
 # Drop-file ingestion ------------------------------------------------------------
@@ -195,13 +188,10 @@ def run_drop_ingest(
 ) -> None:
     """Merge drop lines into the log as they arrive; quarantine invalid lines once each.
 
-    The existing log is stored once under ``out/log``. Each batch keeps valid
-    lines whose event id is neither in the log nor in an earlier batch, and
-    invalid lines not quarantined by an earlier batch.
+    Each batch keeps valid lines whose event id is neither in the log nor in an
+    earlier batch, and invalid lines not quarantined by an earlier batch. The log is
+    read where it lies, and only the ids that the batch has too are compared.
     """
-    log_path = f"{out}/log"
-    if tables.read_table_if_present(spark, log_path) is None:
-        tables.write_table(log_events.withColumn("source", F.lit("log")).select(*ingest.MERGED_COLUMNS), log_path)
     merged_path = f"{out}/drops"
     quarantine_path = f"{out}/quarantine"
 
@@ -211,11 +201,13 @@ def run_drop_ingest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         validated = ingest.validate_lines(batch).persist()
-        known = spark.read.parquet(log_path).select("transaction_id")
+        valid = ingest.parse_valid_lines(validated)
+        known = log_events.select("transaction_id")
         previous = earlier(merged_path, batch_id)
         if previous is not None:
             known = known.unionByName(previous.select("transaction_id"))
-        added = ingest.new_drop_events(ingest.parse_valid_lines(validated), known)
+        known = known.join(valid.select(F.col("event_id").alias("transaction_id")), "transaction_id", "left_semi")
+        added = ingest.new_drop_events(valid, known)
         added.write.mode("overwrite").parquet(f"{merged_path}/batch={batch_id}")
         bad = ingest.quarantine(validated)
         seen_bad = earlier(quarantine_path, batch_id)
@@ -224,12 +216,12 @@ def run_drop_ingest(
         bad.dropDuplicates(["drop_file", "line_no"]).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         validated.unpersist()
 
-    drops = table_stream(spark, folder, "event_drops", schemas.EVENT_DROPS, max_files)
-    _run(drops.writeStream.foreachBatch(process), checkpoint)
+    _run(table_stream(spark, folder, "event_drops", schemas.EVENT_DROPS, max_files), process, checkpoint)
 
 
-def merged_log(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(f"{out}/log")
+def merged_log(spark: SparkSession, log_events: DataFrame, out: str) -> DataFrame:
+    """The log with the events that the drops added."""
+    log = log_events.withColumn("source", F.lit("log")).select(*ingest.MERGED_COLUMNS)
     drops = tables.read_table_if_present(spark, f"{out}/drops")
     return log if drops is None else log.unionByName(drops.drop("batch"))
 
@@ -240,29 +232,29 @@ def merged_log(spark: SparkSession, out: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the log into a clean event table, each event exactly once; return the table."""
     run = sess.run_path(spark, "event-dedup")
-    run_event_dedup(spark, source_dir, f"{run}/clean", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/clean").select(*[f.name for f in schemas.PREPARED_EVENTS.fields])
+    run_event_dedup(spark, source_dir, f"{run}/state", f"{run}/checkpoint")
+    return clean_events(spark, f"{run}/state")
 
 
 def stream_offer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running receipts, views and completions per offer id over the event stream."""
     run = sess.run_path(spark, "offer-counts")
-    run_offer_counts(spark, source_dir, f"{run}/counts", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/counts")
+    run_offer_counts(spark, source_dir, f"{run}/state", f"{run}/checkpoint")
+    return offer_counts(spark, f"{run}/state")
 
 
 def stream_daily_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchases, spend and accounts per day, kept current over the event stream."""
     run = sess.run_path(spark, "daily-spend")
-    run_daily_spend(spark, source_dir, f"{run}/daily", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/daily").select("day", "purchases", "spend", "accounts")
+    run_daily_spend(spark, source_dir, f"{run}/state", f"{run}/checkpoint")
+    return daily_spend(spark, f"{run}/state")
 
 
 def stream_account_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-account event count and first and last time over the event stream."""
     run = sess.run_path(spark, "account-activity")
-    run_account_activity(spark, source_dir, f"{run}/activity", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/activity")
+    run_account_activity(spark, source_dir, f"{run}/state", f"{run}/checkpoint")
+    return account_activity(spark, f"{run}/state")
 
 
 def stream_offer_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,4 +269,4 @@ def stream_drop_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     run = sess.run_path(spark, "drop-ingest")
     log_events = prepare_events(tables.read_offer_events(spark, source_dir))
     run_drop_ingest(spark, source_dir, log_events, f"{run}/state", f"{run}/checkpoint")
-    return merged_log(spark, f"{run}/state")
+    return merged_log(spark, log_events, f"{run}/state")

@@ -33,11 +33,11 @@ def test_dedup_resumes_without_loss_or_repeats(spark, sf001, scratch):
     for f in files[:2]:
         shutil.copy(f, live)
     streams.run_event_dedup(spark, live, f"{scratch}/clean", f"{scratch}/ck", max_files=1)
-    first = spark.read.parquet(f"{scratch}/clean").count()
+    first = streams.clean_events(spark, f"{scratch}/clean").count()
     shutil.copy(files[2], live)
     streams.run_event_dedup(spark, live, f"{scratch}/clean", f"{scratch}/ck", max_files=1)
     streams.run_event_dedup(spark, live, f"{scratch}/clean", f"{scratch}/ck", max_files=1)
-    clean = spark.read.parquet(f"{scratch}/clean")
+    clean = streams.clean_events(spark, f"{scratch}/clean")
     expected = core.prepare_events(spark, sf001)
     assert 0 < first < clean.count()
     assert clean.count() == clean.select("transaction_id").distinct().count() == expected.count()
@@ -52,7 +52,7 @@ def test_running_counts_equal_the_batch_result(spark, sf001, scratch):
     os.makedirs(live)
     split_table(sf001, "offer_events", live, 3)
     streams.run_offer_counts(spark, live, f"{scratch}/counts", f"{scratch}/ck1", max_files=1)
-    got = {(r.offer_id, r.event): r.events for r in spark.read.parquet(f"{scratch}/counts").collect()}
+    got = {(r.offer_id, r.event): r.events for r in streams.offer_counts(spark, f"{scratch}/counts").collect()}
     events = core.prepare_events(spark, sf001)
     expected = {
         (r.offer_id, r.event): r["count"]
@@ -61,7 +61,7 @@ def test_running_counts_equal_the_batch_result(spark, sf001, scratch):
     }
     assert got == expected
     streams.run_daily_spend(spark, live, f"{scratch}/daily", f"{scratch}/ck2", max_files=1)
-    daily = {r.day: r for r in spark.read.parquet(f"{scratch}/daily").collect()}
+    daily = {r.day: r for r in streams.daily_spend(spark, f"{scratch}/daily").collect()}
     purchases = events.where("event = 'transaction'")
     assert sum(r.purchases for r in daily.values()) == purchases.count()
     accounts = purchases.where("account_id is not null").groupBy(F.floor("time_since_test_start").alias("day")).agg(
@@ -140,7 +140,7 @@ def test_streamed_drop_ingest_equals_batch_and_ignores_replays(spark, sf001, scr
     shutil.copy(files[0], f"{live}/event_drops-replay.parquet")
     log = core.prepare_events(spark, sf001)
     streams.run_drop_ingest(spark, live, log, f"{scratch}/state", f"{scratch}/ck", max_files=1)
-    got = streams.merged_log(spark, f"{scratch}/state")
+    got = streams.merged_log(spark, log, f"{scratch}/state")
     expected, bad = ingest.merge_drops(log, tables.read_event_drops(spark, sf001))
     assert got.count() == got.select("transaction_id").distinct().count() == expected.count()
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
@@ -163,6 +163,39 @@ def test_streamed_account_activity_survives_a_restart(spark, sf001, scratch):
     streams.run_account_activity(spark, live, f"{scratch}/activity", f"{scratch}/ck")
     shutil.copy(files[1], live)
     streams.run_account_activity(spark, live, f"{scratch}/activity", f"{scratch}/ck")
-    got = sorted(spark.read.parquet(f"{scratch}/activity").collect(), key=repr)
+    got = sorted(streams.account_activity(spark, f"{scratch}/activity").collect(), key=repr)
     expected = sorted(audit.account_activity(core.prepare_events(spark, sf001)).collect(), key=repr)
     assert got == expected
+
+
+def test_newest_file_first_loses_nothing(spark, sf001, scratch):
+    import os
+    import time
+
+    from offerlens.operators import audit
+
+    live = f"{scratch}/live"
+    os.makedirs(live)
+    now = time.time()
+    for age, path in enumerate(split_table(sf001, "offer_events", live, 3)):
+        os.utime(path, (now - 1000 * age, now - 1000 * age))  # the stream takes the oldest file first
+    state = lambda name: (f"{scratch}/{name}", f"{scratch}/{name}-checkpoint")
+    ordered = lambda df, columns: sorted(df.select(*columns).collect(), key=repr)
+
+    streams.run_event_dedup(spark, live, *state("clean"), max_files=1)
+    events = core.prepare_events(spark, sf001)
+    assert ordered(streams.clean_events(spark, f"{scratch}/clean"), events.columns) == ordered(events, events.columns)
+
+    streams.run_account_activity(spark, live, *state("activity"), max_files=1)
+    activity = audit.account_activity(events)
+    assert ordered(streams.account_activity(spark, f"{scratch}/activity"), activity.columns) == ordered(activity, activity.columns)
+
+    streams.run_offer_lifecycle(spark, live, tables.read_offer_catalog(spark, sf001), *state("cycle"), max_files=1)
+    lifecycle = core.build_lifecycle(spark, sf001)
+    assert ordered(streams.current_lifecycle(spark, f"{scratch}/cycle"), lifecycle.columns) == ordered(lifecycle, lifecycle.columns)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tiny, scratch):
+    folder = f"{scratch}/tables"
+    tables.read_offer_events(spark, tiny).repartition(3).write.parquet(f"{folder}/offer_events.parquet")
+    assert streams.stream_event_dedup(spark, folder).count() == core.prepare_events(spark, tiny).count()
