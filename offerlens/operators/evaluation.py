@@ -41,8 +41,8 @@ def rank_correlation(spend: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def regression_metrics(scored: DataFrame, label: str = "target", prediction: str = "prediction") -> DataFrame:
-    """Per split: rows, RMSE, R² (about the split's own mean) and Spearman."""
+def regression_errors(scored: DataFrame, label: str = "target", prediction: str = "prediction") -> DataFrame:
+    """Per split: rows, RMSE and R² (about the split's own mean)."""
     base = scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2))).alias("rmse"),
@@ -52,26 +52,21 @@ def regression_metrics(scored: DataFrame, label: str = "target", prediction: str
     sst = scored.join(base.select("split", "_mean"), "split").groupBy("split").agg(
         F.sum(F.pow(F.col(label) - F.col("_mean"), 2)).alias("_sst")
     )
+    r2 = F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2")
+    return base.join(sst, "split").select("split", "rows", "rmse", r2)
+
+
+def regression_metrics(scored: DataFrame, label: str = "target", prediction: str = "prediction") -> DataFrame:
+    """Per split: rows, RMSE, R² and Spearman."""
     ranks = spearman(scored, label, prediction, group=["split"]).select("split", "spearman")
-    return (
-        base.join(sst, "split")
-        .join(ranks, "split", "left")
-        .select(
-            "split",
-            "rows",
-            "rmse",
-            F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"),
-            "spearman",
-        )
-    )
+    return regression_errors(scored, label, prediction).join(ranks, "split", "left")
 
 
 def baseline_metrics(training: DataFrame) -> DataFrame:
-    """Metrics per split of the constant predictor: the train-split mean target."""
+    """Errors per split of the constant predictor: the train-split mean target."""
     train_mean = training.where(F.col("split") == "train").select(F.avg("target")).scalar()
-    scored = training.withColumn("prediction", train_mean)
-    metrics = regression_metrics(scored).drop("spearman")
-    return metrics.withColumn("prediction", train_mean).select("split", "rows", "prediction", "rmse", "r2")
+    errors = regression_errors(training.withColumn("prediction", train_mean))
+    return errors.withColumn("prediction", train_mean).select("split", "rows", "prediction", "rmse", "r2")
 
 
 def equal_width_histogram(df: DataFrame, value: str, group: list[str], n_bins: int = 20) -> DataFrame:
@@ -119,7 +114,7 @@ def gain_curve(scored: DataFrame, curves: dict[str, str]) -> DataFrame:
             F.lit(name).alias("curve"),
             "transaction_id",
             F.col(column).cast("double").alias("score"),
-            F.coalesce(F.col("target"), F.lit(0.0)).alias("_target"),
+            F.coalesce(F.col("target"), F.lit(0.0)).cast("decimal(28,6)").alias("_target"),  # exact, so that the sums never fall
         )
         stacked = part if stacked is None else stacked.unionByName(part)
     pieces = []
@@ -130,7 +125,7 @@ def gain_curve(scored: DataFrame, curves: dict[str, str]) -> DataFrame:
         summed = global_running_sum(ranked, [("score", True), ("transaction_id", False)], "_target", "cumulative_target")
         pieces.append(
             summed.select(
-                "curve", "transaction_id", "score", (F.col("_rank") / n).alias("pct_population"), "cumulative_target"
+                "curve", "transaction_id", "score", (F.col("_rank") / n).alias("pct_population"), F.col("cumulative_target").cast("double").alias("cumulative_target")
             )
         )
     out = pieces[0]

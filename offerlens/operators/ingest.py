@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from offerlens.operators.prepare import flatten_events
 from offerlens.sources import schemas
 
+_DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}"
 _INTEGER = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -35,7 +36,9 @@ def _is_number(t: Column) -> Column:
 
 def validate_lines(drops: DataFrame) -> DataFrame:
     """Add ``valid`` and ``problem`` to drop lines (drop_file, line_no, line)."""
-    v = F.try_parse_json(F.col("line"))
+    # A line is one JSON value only if what follows it is still where it belongs.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(',"'), F.md5("line"), F.lit('"]')))
+    v = F.when(F.try_variant_get(pair, "$[1]", "string") == F.md5("line"), F.try_variant_get(pair, "$[0]", "variant"))
     logged_text = F.try_variant_get(v, "$.logged_at", "string")
     checks = [
         ("not_json_object", v.isNull() | ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))),
@@ -53,7 +56,8 @@ def validate_lines(drops: DataFrame) -> DataFrame:
         (
             "bad_logged_at",
             ~F.coalesce(
-                (_type_of(v, "logged_at") == "STRING") & F.try_to_timestamp(logged_text).isNotNull(), F.lit(False)
+                (_type_of(v, "logged_at") == "STRING") & logged_text.rlike(_DATE_AND_TIME) & F.try_to_timestamp(logged_text).isNotNull(),
+                F.lit(False),
             ),
         ),
     ]

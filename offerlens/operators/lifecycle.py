@@ -23,26 +23,6 @@ LIFECYCLE_COLUMNS = [
 ]
 
 
-def offer_expiry(events: DataFrame, offers: DataFrame) -> DataFrame:
-    """Receipts of catalogued offers with their expiry; other receipts vanish (inner join)."""
-    receipts = events.where(
-        (F.col("event") == settings.RECEIVED) & F.col("account_id").isNotNull() & F.col("offer_id").isNotNull()
-    )
-    return receipts.join(offers.select("offer_id", "duration"), "offer_id").select(
-        "account_id",
-        "offer_id",
-        "transaction_id",
-        F.col("time_since_test_start").alias("received_at"),
-        (F.col("time_since_test_start") + F.col("duration")).alias("ended_at"),
-    )
-
-
-def responses_of(events: DataFrame, kind: str) -> DataFrame:
-    return events.where(
-        (F.col("event") == kind) & F.col("account_id").isNotNull() & F.col("offer_id").isNotNull()
-    ).select("account_id", "offer_id", "transaction_id", "time_since_test_start")
-
-
 def active_period_end() -> F.Column:
     """A receipt is active until it expires or is completed, whichever comes first."""
     return F.least(F.col("ended_at"), F.col("completed_at"))

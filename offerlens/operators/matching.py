@@ -30,27 +30,6 @@ GROUP = ["account_id", "offer_id"]
 ORDER = ["t", "kind", "transaction_id"]
 
 
-def timeline_of(receipts: DataFrame, responses: dict[str, DataFrame]) -> DataFrame:
-    """Receipts and responses as one tagged timeline (kind 0 = receipt, 1 = response)."""
-    names = list(responses)
-
-    def rows(df: DataFrame, kind: int, t: str, ended: str | None, on: str | None) -> DataFrame:
-        return df.select(
-            "account_id",
-            "offer_id",
-            "transaction_id",
-            F.col(t).alias("t"),
-            F.lit(kind).alias("kind"),
-            (F.col(ended) if ended else F.lit(None).cast("double")).alias("ended_at"),
-            *[F.lit(1 if n == on else 0).alias(f"is_{n}") for n in names],
-        )
-
-    timeline = rows(receipts, 0, "received_at", "ended_at", None)
-    for n, df in responses.items():
-        timeline = timeline.unionByName(rows(df, 1, "time_since_test_start", None, n))
-    return timeline
-
-
 def claim_on_timeline(timeline: DataFrame, names: list[str]) -> DataFrame:
     """Run the claim passes over a tagged timeline; returns the receipt rows with their claims.
 
@@ -89,14 +68,3 @@ def claim_on_timeline(timeline: DataFrame, names: list[str]) -> DataFrame:
         "ended_at",
         *[c for n in names for c in (f"{n}_transaction_id", f"{n}_at")],
     )
-
-
-def claim_responses(receipts: DataFrame, responses: dict[str, DataFrame]) -> DataFrame:
-    """Attach to each receipt the id and time of the response of each kind it claimed.
-
-    ``receipts`` holds account_id, offer_id, transaction_id, received_at and
-    ended_at. ``responses`` maps a pass name to events (account_id, offer_id,
-    transaction_id, time_since_test_start) of that kind. The result keeps every
-    receipt column and adds ``<name>_transaction_id`` and ``<name>_at`` per pass.
-    """
-    return claim_on_timeline(timeline_of(receipts, responses), list(responses))

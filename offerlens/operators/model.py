@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from offerlens import settings
 from offerlens.operators.evaluation import regression_metrics
+from offerlens.session import stored
 
 CUSTOMER_FEATURES = ["age", "credit_card_limit", "account_age"]
 OFFER_NUMERIC = [
@@ -172,9 +173,9 @@ class SpendModel:
     def evaluate(self, rows: DataFrame) -> DataFrame:
         """RMSE, R² and Spearman per split of this model's own predictions.
 
-        The scored rows are kept for the metric and ranking passes that read them.
+        The scored rows are stored for the metric and ranking passes that read them.
         """
-        return regression_metrics(self.score(rows).persist())
+        return regression_metrics(stored(self.score(rows)))
 
     @property
     def gbt(self):
@@ -189,13 +190,3 @@ def customer_model(config: SpendModelConfig = DEFAULT_CONFIG) -> SpendModel:
 
 def full_model(config: SpendModelConfig = DEFAULT_CONFIG) -> SpendModel:
     return SpendModel(FULL_FEATURES, config, "baseline")
-
-
-def compare_feature_sets(training: DataFrame, tuned: SpendModelConfig = TUNED_CONFIG) -> DataFrame:
-    """Customer-only, baseline and tuned models, each fitted on train and scored on both splits."""
-    models = [customer_model(), full_model(), SpendModel(FULL_FEATURES, tuned, "tuned")]
-    out = None
-    for m in models:
-        metrics = m.fit(training).evaluate(training).withColumn("model", F.lit(m.name))
-        out = metrics if out is None else out.unionByName(metrics)
-    return out.select("model", "split", "rows", "rmse", "r2", "spearman")

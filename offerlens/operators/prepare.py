@@ -80,9 +80,7 @@ def prepare_events(events: DataFrame, where: Column | None = None) -> DataFrame:
     return flat.dropDuplicates(["transaction_id"])
 
 
-def events_of_kind(events: DataFrame, kind: str) -> DataFrame:
-    """Rows whose event text equals ``kind`` exactly."""
-    return events.where(F.col("event") == kind)
+_SAME_HASH_BITS = 12  # low bits that number events with one hash
 
 
 def assign_event_ids(events: DataFrame, id_col: str = "event_id") -> DataFrame:
@@ -92,14 +90,15 @@ def assign_event_ids(events: DataFrame, id_col: str = "event_id") -> DataFrame:
     content and their copy number among identical rows, so repeated deliveries
     get distinct, repeatable ids whatever the partitioning. Copies are counted
     with a partial aggregation and re-expanded, so a large group of identical
-    rows is never ordered inside one window.
+    rows is never ordered inside one window. Events whose hashes agree in all but the
+    low bits are numbered in those, so no two ids are equal.
     """
     content = [c for c in events.columns if c != id_col]
     supplied = events.where(F.col(id_col).isNotNull())
     missing = events.where(F.col(id_col).isNull()).drop(id_col)
     counted = missing.groupBy(*content).agg(F.count(F.lit(1)).alias("_copies"))
     expanded = counted.select(*content, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    keyed = expanded.withColumn(
-        id_col, F.xxhash64(*[F.col(c) for c in content], F.col("_copy")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    ).drop("_copy")
-    return supplied.unionByName(keyed.select(*events.columns))
+    hashed = expanded.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*content, "_copy"), _SAME_HASH_BITS + 1))
+    among = Window.partitionBy("_hash").orderBy(*content, "_copy")
+    number = F.shiftleft("_hash", _SAME_HASH_BITS) + F.row_number().over(among) - 1
+    return supplied.unionByName(hashed.withColumn(id_col, number).select(*events.columns))

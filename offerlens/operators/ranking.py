@@ -1,8 +1,7 @@
 """Global ranks and running sums that do not funnel all rows into one task.
 
 A window with no partition key sorts every row in a single task. Instead, rows
-are cut into contiguous ranges of a unique sort key, using boundaries taken from
-a small seeded sample. Each range is totalled, the few totals are prefix-summed,
+are range-partitioned by a unique sort key and stored. Each range is totalled, the few totals are prefix-summed,
 and a window per range adds its local running sum to its offset. Because the
 key is unique (ties are broken by an id), ranges stay balanced even when one
 score value holds a large share of the rows.
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_PER_RANGE = 40
+from offerlens.session import stored
 
 
 def _sort_key(order: list[tuple[str, bool]]) -> Column:
@@ -21,52 +20,18 @@ def _sort_key(order: list[tuple[str, bool]]) -> Column:
     return F.struct(*[(-F.col(c) if desc else F.col(c)).alias(f"k{i}") for i, (c, desc) in enumerate(order)])
 
 
-def range_of(df: DataFrame, order: list[tuple[str, bool]], n_ranges: int, seed: int = 7) -> DataFrame:
-    """Add ``_range``: the index of the contiguous key range each row falls in.
+def global_running_sum(df: DataFrame, order: list[tuple[str, bool]], weight: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` over all rows up to and including this one.
 
-    ``order`` lists (numeric column, descending) pairs whose combination is
-    unique per row. The boundaries come from a sample of bounded size.
+    ``order`` lists (column, descending) pairs whose combination is unique per row;
+    descending columns are numeric.
     """
-    key = _sort_key(order)
-    keyed = df.withColumn("_key", key)
-    if n_ranges <= 1:
-        return keyed.withColumn("_range", F.lit(0))
-    n = keyed.count()
-    if n == 0:
-        return keyed.withColumn("_range", F.lit(0))
-    fraction = min(1.0, SAMPLE_PER_RANGE * n_ranges / n)
-    sample = sorted(
-        (tuple(r["_key"]) for r in keyed.select("_key").sample(False, fraction, seed).collect()),
-        key=lambda t: tuple(float("-inf") if v is None else v for v in t),
-    )
-    if len(sample) < 2:
-        return keyed.withColumn("_range", F.lit(0))
-    step = len(sample) / n_ranges
-    bounds = sorted({sample[int(i * step)] for i in range(1, n_ranges) if int(i * step) < len(sample)})
-    fields = [f"k{i}" for i in range(len(order))]
-    terms = [
-        F.when(F.col("_key") >= F.struct(*[F.lit(v).alias(f) for v, f in zip(b, fields)]), 1).otherwise(0)
-        for b in bounds
-    ]
-    rng = terms[0]
-    for t in terms[1:]:
-        rng = rng + t
-    return keyed.withColumn("_range", rng)
-
-
-def global_running_sum(
-    df: DataFrame, order: list[tuple[str, bool]], weight: str, out: str, n_ranges: int = 32
-) -> DataFrame:
-    """Add ``out``: the sum of ``weight`` over all rows up to and including this one."""
-    ranged = range_of(df, order, n_ranges)
+    keyed = stored(df.withColumn("_key", _sort_key(order)))
+    ranged = stored(keyed.repartitionByRange("_key").withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
-    # One row per range: the broadcast is bounded by n_ranges.
-    offsets = totals.select(
-        "_range",
-        F.coalesce(
-            F.sum("_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
+    # One row per range, of which there are as many as shuffle partitions.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     local = Window.partitionBy("_range").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         ranged.join(F.broadcast(offsets), "_range")
@@ -75,14 +40,14 @@ def global_running_sum(
     )
 
 
-def average_rank(df: DataFrame, value: str, descending: bool, out: str = "avg_rank", n_ranges: int = 32) -> DataFrame:
+def average_rank(df: DataFrame, value: str, descending: bool, out: str = "avg_rank") -> DataFrame:
     """Add ``out``: the 1-based rank of ``value`` with ties sharing their average rank.
 
     Rows are first reduced to distinct values with their counts, so ties never
     need a row order. Rows with a null value get a null rank.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
-    ranked = global_running_sum(counts, [(value, descending)], "_ties", "_through", n_ranges)
+    ranked = global_running_sum(counts, [(value, descending)], "_ties", "_through")
     ranked = ranked.select(
         value, (F.col("_through") - F.col("_ties") + 1 + (F.col("_ties") - 1) / 2.0).alias(out), "_ties"
     )
@@ -105,8 +70,9 @@ def spearman(df: DataFrame, x: str, y: str, group: list[str] | None = None) -> D
     """Spearman correlation of ``x`` and ``y``: Pearson's r of their average-tied ranks.
 
     With ``group`` the ranks and the correlation are taken per group. Returns the
-    group columns, ``rows`` and ``spearman``.
+    group columns, ``rows`` and ``spearman``. Rows without one of the values don't count.
     """
+    df = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     group = group or []
     if group:
         ranked = grouped_average_rank(grouped_average_rank(df, x, group, "_rx"), y, group, "_ry")
@@ -117,7 +83,7 @@ def spearman(df: DataFrame, x: str, y: str, group: list[str] | None = None) -> D
     )
 
 
-def grouped_average_rank(df: DataFrame, value: str, group: list[str], out: str, n_ranges: int = 32) -> DataFrame:
+def grouped_average_rank(df: DataFrame, value: str, group: list[str], out: str) -> DataFrame:
     """Ascending average-tied rank of ``value`` within each group.
 
     Distinct (group, value) pairs are ranked by one global running count in
@@ -125,7 +91,7 @@ def grouped_average_rank(df: DataFrame, value: str, group: list[str], out: str,
     of the groups before it) comes from a table with one row per group.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_ties"))
-    through = global_running_sum(counts, [(g, False) for g in group] + [(value, False)], "_ties", "_through", n_ranges)
+    through = global_running_sum(counts, [(g, False) for g in group] + [(value, False)], "_ties", "_through")
     sizes = counts.groupBy(*group).agg(F.sum("_ties").alias("_size"))
     # One row per group: a small table, prefix-summed in one task.
     offsets = sizes.select(

@@ -19,6 +19,7 @@ from offerlens import session as sess
 from offerlens.operators import evaluation, explain, tuning
 from offerlens.operators import model as M
 from offerlens.plans import core
+from offerlens.sources import tables
 
 
 def _model_path(spark: SparkSession, source_dir: str, m: M.SpendModel) -> str:
@@ -34,11 +35,11 @@ def fit_and_store(spark: SparkSession, source_dir: str, m: M.SpendModel, trainin
 
 
 def stored_model(spark: SparkSession, source_dir: str, m: M.SpendModel) -> M.SpendModel:
-    try:
-        m.pipeline_model = PipelineModel.load(_model_path(spark, source_dir, m))
-        return m
-    except Exception:
+    path = _model_path(spark, source_dir, m)
+    if not tables.is_present(spark, path):
         return fit_and_store(spark, source_dir, m)
+    m.pipeline_model = PipelineModel.load(path)
+    return m
 
 
 def encode_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def residual_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def compare_feature_sets(spark: SparkSession, source_dir: str, **tuned_params) -> DataFrame:
     """Customer-only, baseline and tuned models compared per split."""
-    training = core.stored_training_table(spark, source_dir).persist()
+    training = core.stored_training_table(spark, source_dir)
     tuned_config = M.TUNED_CONFIG.with_params(**tuned_params)
     models = [M.customer_model(), M.full_model(), M.SpendModel(M.FULL_FEATURES, tuned_config, "tuned")]
     out = None
@@ -89,10 +90,8 @@ def gain_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     customer = stored_model(spark, source_dir, M.customer_model())
     tuned = stored_model(spark, source_dir, M.SpendModel(M.FULL_FEATURES, M.TUNED_CONFIG, "tuned"))
     # Treated training rows with their three scores: small, and read by every
-    # ranking pass below, so it is kept rather than re-scored each time.
-    scored = evaluation.random_score(
-        tuned.score(customer.score(treated, out="customer_score"), out="full_score")
-    ).persist()
+    # ranking pass below, so it is stored rather than re-scored each time.
+    scored = sess.stored(evaluation.random_score(tuned.score(customer.score(treated, out="customer_score"), out="full_score")))
     return evaluation.gain_curve(
         scored, {"random": "random_score", "customer": "customer_score", "full": "full_score"}
     )
@@ -110,15 +109,10 @@ def cross_validate(spark: SparkSession, source_dir: str, **params) -> DataFrame:
     return tuning.cross_validate(training, M.DEFAULT_CONFIG.with_params(**params))
 
 
-# Trials run by the registered tuning job. Each trial is three MLlib fits of up
-# to 500 trees of depth up to 12; the search itself defaults to 30 trials.
-TUNING_BUDGET = 3
-
-
-def tune_model(spark: SparkSession, source_dir: str, n_trials: int = TUNING_BUDGET, seed: int = 42) -> DataFrame:
+def tune_model(spark: SparkSession, source_dir: str, n_trials: int = 30, seed: int = 42) -> DataFrame:
     """Seeded random search by cross-validated RMSE; every trial and the best-so-far history.
 
-    ``n_trials`` is the compute budget; pass 30 for the full search.
+    Each trial is three MLlib fits of up to 500 trees, so the whole search takes hours on one machine.
     """
     return tuning.tune_model(core.stored_training_table(spark, source_dir), n_trials=n_trials, seed=seed)
 

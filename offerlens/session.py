@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -14,6 +14,8 @@ _LOCAL_ROOTS: dict[str, str] = {}
 # columns or meaning change, so a newer build never reads an older layout.
 STORAGE_VERSION = 1
 
+INPUT_TABLES = ("offer_catalog", "account_profiles", "offer_events")
+
 
 def _conf_value(spark: SparkSession, key: str) -> str | None:
     try:
@@ -57,9 +59,29 @@ def dataset_key(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def input_state(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the names, sizes and modification times of the campaign's input files."""
+    files = spark.read.format("binaryFile").load(f"{source_dir.rstrip('/')}/{{{','.join(INPUT_TABLES)}}}.parquet")
+    listed = sorted(map(str, files.select("path", "length", "modificationTime").collect()))  # their content isn't read
+    return hashlib.sha1("\n".join(listed).encode("utf-8")).hexdigest()[:12]
+
+
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Where the stored table ``name`` derived from ``source_dir`` lives."""
-    return f"{storage_root(spark)}/offerlens-v{STORAGE_VERSION}/tables/{dataset_key(source_dir)}/{name}"
+    """Where the table or model ``name`` derived from ``source_dir`` is stored.
+
+    The path depends on the state of the input files, so what was made of earlier
+    input is never taken for current.
+    """
+    key = f"{dataset_key(source_dir)}-{input_state(spark, source_dir)}"
+    return f"{storage_root(spark)}/offerlens-v{STORAGE_VERSION}/tables/{key}/{name}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The table computed once and kept in the shared checkpoint folder, for steps that read it again."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(storage_root(df.sparkSession))
+    return df.checkpoint()
 
 
 def run_path(spark: SparkSession, name: str) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from offerlens.operators.prepare import assign_event_ids
 from offerlens.sources import schemas
 
 
@@ -45,7 +46,8 @@ def read_profiles_json(spark: SparkSession, path: str, multi_line: bool = False)
 
 
 def read_events_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    return spark.read.schema(schemas.OFFER_EVENTS).option("multiLine", multi_line).json(path)
+    """The log of an export; events without an id get one made of their content."""
+    return assign_event_ids(spark.read.schema(schemas.OFFER_EVENTS).option("multiLine", multi_line).json(path))
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -55,14 +57,22 @@ def write_table(df: DataFrame, path: str) -> None:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table back; a missing folder is an error, never an empty table."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        raise FileNotFoundError(f"no stored table at {path}") from exc
+    found = read_table_if_present(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no stored table at {path}")
+    return found
 
 
 def read_table_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if is_present(spark, path) else None
+
+
+def is_present(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder; any fault of the storage is an error, not a no."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise

@@ -63,7 +63,7 @@ def test_percentile_rank_ties(spark):
 def test_global_running_sum_balances_heavy_ties(spark):
     rows = [(i, 1.0 if i % 3 else float(i % 7), 1.0) for i in range(3000)]
     df = spark.createDataFrame(rows, "transaction_id bigint, score double, w double")
-    out = ranking.global_running_sum(df, [("score", True), ("transaction_id", False)], "w", "cum", n_ranges=8)
+    out = ranking.global_running_sum(df, [("score", True), ("transaction_id", False)], "w", "cum")
     pdf = pd.DataFrame(rows, columns=["transaction_id", "score", "w"]).sort_values(["score", "transaction_id"], ascending=[False, True])
     pdf["cum"] = pdf["w"].cumsum()
     expected = dict(zip(pdf.transaction_id, pdf.cum))

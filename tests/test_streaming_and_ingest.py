@@ -99,6 +99,17 @@ LINES = [
 ]
 
 
+VALID = LINES[0]
+# Made-up faults: text after the object, two objects, an array element more, a time without a date, a date without a time.
+BAD_LINES = [VALID + " x", VALID + VALID, VALID + ", 1", VALID.replace("2019-01-03T12:00:00.123456Z", "12:00:00"), VALID.replace("T12:00:00.123456Z", "")]
+
+
+def test_lines_must_be_one_object_with_a_full_time(spark):
+    lines = [VALID, *BAD_LINES]
+    frame = spark.createDataFrame([("drop-c.json", i, line) for i, line in enumerate(lines)], schemas.EVENT_DROPS)
+    assert [r.line_no for r in ingest.validate_lines(frame).where("valid").collect()] == [0]
+
+
 def drops_frame(spark, name="drop-a.json"):
     return spark.createDataFrame([(name, i + 1, line) for i, line in enumerate(LINES)], schemas.EVENT_DROPS)
 
