@@ -31,7 +31,7 @@ from offerlens.llm.storage import settled, whole_rows
 WINDOW = 13                   # words
 CONTAMINATED_PERCENT = 5      # of a document's words
 BLOCK_BYTES = 8 << 20         # benchmark text sent to the tasks at once
-SHARD_BYTES = 4 << 20         # training text under one suffix array
+SHARD_BYTES = 1 << 20         # training text under one suffix array
 
 # Words are of digits, letters and all characters beyond ASCII; A-Z are lower-cased.
 _LOWER = np.arange(256, dtype=np.uint8)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 # White space between words: tab to carriage return, and the space.
 SPACES = bytes([*range(0x09, 0x0E), 0x20])
