@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens import settings
 from offerlens.operators import audit, cohorts, evaluation
+from offerlens.operators.prepare import flatten_events
 from offerlens.plans import core
 from offerlens.sources import tables
 
@@ -25,7 +26,7 @@ def responses() -> F.Column:
 
 def offer_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct offer ids in the log, in the catalogue, in either and in both."""
-    log = core.prepare_events(spark, source_dir).select("offer_id")
+    log = flatten_events(tables.read_offer_events(spark, source_dir)).select("offer_id")  # only distinct ids count
     catalogue = tables.read_offer_catalog(spark, source_dir).select(F.col("id").alias("offer_id"))
     return audit.key_coverage(log, catalogue, "offer_id", "in_events", "in_catalog", "offer_ids").select(
         "offer_ids", "in_events", "in_catalog", "in_both"
