@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlens.llm import texts
+from offerlens.llm.groups import group_numbers, whole_groups
 from offerlens.llm.storage import sent_if_small, settled
 
 LENGTH = 200       # bytes of the shortest passage that goes
@@ -145,9 +146,8 @@ def _repeats(length: int):
     keys = ("anchor", "low", "high")
 
     def search(rows: pa.Table) -> pa.RecordBatch:
-        group = np.cumsum(np.append(False, np.any([np.diff(rows[name].to_numpy()) != 0 for name in keys], axis=0)))
         before, contexts = rows["before"].to_numpy(), rows["context"].to_pylist()
-        row, step = repeated_starts(group, before, contexts, length)
+        row, step = repeated_starts(group_numbers(rows, keys), before, contexts, length)
         several = np.flatnonzero(rows["several"].to_numpy())  # all their strings are repeated
         counts = np.array([len(contexts[i]) - length + 1 for i in several], dtype=np.int64)
         all_of = np.repeat(several, counts) << 40 | np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -158,19 +158,7 @@ def _repeats(length: int):
         return pa.RecordBatch.from_arrays([rows["same"].combine_chunks().take(pa.array(first >> 40)), pa.array(first & places), pa.array((last & places) + length)], ["same", "begin", "end"])
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            last = int(np.searchsorted(batch["anchor"].to_numpy(), batch["anchor"][-1].as_py()))  # the last anchor may go on
-            if held and (last or held[-1]["anchor"][-1] != batch["anchor"][0]):
-                yield search(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            elif last:
-                yield search(pa.Table.from_batches([batch.slice(0, last)]))
-            held.append(batch.slice(last))
-        if held:
-            yield search(pa.Table.from_batches(held))
+        return map(search, whole_groups(batches, keys, _SLICE))
 
     return ranges
 

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from offerlens.llm import texts
 from offerlens.llm.components import smallest_reachable
+from offerlens.llm.groups import group_numbers, whole_groups
 from offerlens.llm.storage import sent_if_small, settled, whole_rows
 
 SHINGLE_WORDS = 3
@@ -44,6 +45,7 @@ HASH_SEED = 42
 # Five blocks of bits as (first bit, width); any two make the key of a trie.
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 _SLICE = 2048       # fingerprints of one trie that a task takes at once
+_TRIE = ("key", "low", "high")  # columns that name a trie, or two slices of one
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -153,25 +155,13 @@ def _links_of_tries(max_bits: int):
 
     def search(rows: pa.Table) -> pa.RecordBatch:
         values = rows["value"].to_numpy().view(np.uint64) ^ np.uint64(1 << 63)
-        tries = np.cumsum(np.append(False, np.any([np.diff(rows[name].to_numpy()) != 0 for name in ("key", "low", "high")], axis=0)))
-        x, y = trie_links(values, tries, rows["side"].to_numpy(), max_bits)
+        x, y = trie_links(values, group_numbers(rows, _TRIE), rows["side"].to_numpy(), max_bits)
         root = _roots(x, y, len(values))
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pa.RecordBatch.from_arrays([pa.array(values[linked].view(np.int64)), pa.array(values[root[linked]].view(np.int64))], ["a", "b"])
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            for first in range(0, len(batch), _SLICE):
-                part = batch.slice(first, _SLICE)
-                keys = part["key"].to_numpy()
-                last = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
-                if last:
-                    yield search(pa.Table.from_batches([*held, part.slice(0, last)]))
-                    held = []
-                held.append(part.slice(last))
-        if held:
-            yield search(pa.Table.from_batches(held))
+        return map(search, whole_groups(batches, _TRIE, _SLICE))
 
     return links
 

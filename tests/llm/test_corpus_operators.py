@@ -9,11 +9,13 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 
 from offerlens.llm import decontamination, line_dedup, mixing, quality_rules, repeated_passages, simhash
 from offerlens.llm.components import smallest_reachable
+from offerlens.llm.groups import whole_groups
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(0x41, 0x5B)})
 SPACES = " \t\n\x0b\x0c\r"
@@ -92,6 +94,17 @@ def test_large_tries_are_searched_in_slices(spark, monkeypatch):
     assert groups({signed(v): top(v) for v in values}) == groups({signed(v): roots.get(signed(v), signed(v)) for v in values})
 
 
+@pytest.mark.parametrize("limit", [1, 3, 100])
+def test_sorted_rows_come_in_whole_groups(limit):
+    draw = random.Random(2)
+    rows = sorted((draw.randrange(3), draw.randrange(12)) for _ in range(200))
+    batches = [pa.RecordBatch.from_pylist([{"key": a, "low": b} for a, b in rows[i : i + 7]]) for i in range(0, len(rows), 7)]
+    tables = [[(row["key"], row["low"]) for row in table.to_pylist()] for table in whole_groups(iter(batches), ("key", "low"), limit)]
+    largest = max(collections.Counter(rows).values())
+    assert sum(tables, []) == rows and all(a[-1] != b[0] for a, b in zip(tables, tables[1:]))
+    assert all(len(table) <= limit + largest for table in tables)
+
+
 def _grouped(of):
     groups = collections.defaultdict(list)
     for member, group in of.items():
