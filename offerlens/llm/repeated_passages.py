@@ -80,30 +80,45 @@ def _anchor_rows(length: int):
     return rows
 
 
-def _contexts(length: int):
-    """The bytes of all strings filed under each wanted anchor."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in texts.chunks(batch["text"]):
-                text, place, hashes, first, last = anchors(chunk, length)
-                wanted = batch["places"].slice(chunk.first, chunk.last - chunk.first)
-                counts = np.array([len(places) for places in wanted])
-                marks = np.repeat(np.arange(len(counts)), counts) << 40 | wanted.flatten().to_numpy()
-                chosen = np.flatnonzero(np.isin(text << 40 | place, marks))
-                data, begin = chunk.data.tobytes(), chunk.offsets[text]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes[chosen].view(np.int64)),
-                        batch["version"].take(pa.array(chunk.first + text[chosen])),
-                        pa.array(first[chosen]),
-                        pa.array((place - first)[chosen]),
-                        pa.array([data[a:b] for a, b in zip((begin + first)[chosen].tolist(), (begin + last + length)[chosen].tolist(), strict=True)], pa.binary()),
-                    ],
-                    ["anchor", "version", "start", "before", "context"],
-                )
-
-    return rows
+_FILED = "array<struct<anchor:long,same:long,start:long,before:long,size:long>>"
+
+
+def _filed(length: int):
+    """For each wanted anchor of a text, the stretch of all strings filed under it.
+
+    ``before`` is the number of bytes ahead of the anchor; ``same`` is equal for equal bytes around it.
+    """
+
+    @F.arrow_udf(_FILED)
+    def filed(column: pa.Array, places: pa.Array) -> pa.Array:
+        lists = []
+        for chunk in texts.chunks(column):
+            text, place, hashes, first, last = anchors(chunk, length)
+            wanted = places.slice(chunk.first, chunk.last - chunk.first)
+            marks = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()) << 40 | wanted.flatten().to_numpy()
+            chosen = np.flatnonzero(np.isin(text << 40 | place, marks))
+            text, first, before, size = text[chosen], first[chosen], (place - first)[chosen], (last - first)[chosen] + length
+            begin = chunk.offsets[text] + first
+            same = texts.mix(texts.SpanHashes(chunk.data).of(begin, begin + size) + before.astype(np.uint64))
+            columns = [hashes[chosen].view(np.int64), same.view(np.int64), first, before, size]
+            rows = pa.StructArray.from_arrays([pa.array(values) for values in columns], ["anchor", "same", "start", "before", "size"])
+            ends = np.cumsum(np.bincount(text, minlength=len(wanted)))
+            lists.append(pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), rows))
+        return pa.concat_arrays(lists)
+
+    return filed
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each filed stretch."""
+    for batch in batches:
+        for chunk in texts.chunks(batch["text"]):
+            filed = batch["filed"].slice(chunk.first, chunk.last - chunk.first)
+            rows, data = filed.flatten(), chunk.data.tobytes()
+            begin = np.repeat(chunk.offsets[:-1], filed.value_lengths().to_numpy()) + rows.field("start").to_numpy()
+            end = begin + rows.field("size").to_numpy()
+            context = pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows.field("anchor"), rows.field("same"), rows.field("before"), context], ["anchor", "same", "before", "context"])
 
 
 def repeated_starts(group: np.ndarray, before: np.ndarray, contexts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -147,11 +162,17 @@ def _repeats(length: int):
 
     def search(rows: pa.Table) -> pa.RecordBatch:
         before, contexts = rows["before"].to_numpy(), rows["context"].to_pylist()
-        row, step = repeated_starts(group_numbers(rows, keys), before, contexts, length)
+        group, same = group_numbers(rows, keys), rows["same"].to_numpy()
+        row, step = repeated_starts(group, before, contexts, length)
         several = np.flatnonzero(rows["several"].to_numpy())  # all their strings are repeated
         counts = np.array([len(contexts[i]) - length + 1 for i in several], dtype=np.int64)
         all_of = np.repeat(several, counts) << 40 | np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        order = np.lexsort((same, group))
+        again = (same[order[1:]] == same[order[:-1]]) & (group[order[1:]] == group[order[:-1]])
+        answers = np.ones(len(rows), dtype=bool)
+        answers[order[1:][again]] = False  # of equal contexts one answers for all
         at = np.union1d(row << 40 | before[row] - step, all_of)  # each start's place in its context
+        at = at[answers[at >> 40]]
         begins = np.flatnonzero(np.append(True, np.diff(at) != 1)) if len(at) else np.zeros(0, dtype=np.int64)
         first, last = at[begins], at[np.append(begins[1:], len(at)) - 1] if len(at) else at
         places = (1 << 40) - 1
@@ -163,7 +184,7 @@ def _repeats(length: int):
     return ranges
 
 
-_LEFT = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
+_LEFT = T.StructType([T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])
 
 
 def _cut(length: int):
@@ -180,14 +201,17 @@ def _cut(length: int):
                     n_spans += 1
                 reach = max(reach, end)
             kept = b"".join([*kept, data[reach:]])
-            out.append({"n_bytes": len(data), "n_removed": len(data) - len(kept), "n_spans": n_spans, "kept": kept})
-        return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
+            out.append({"n_removed": len(data) - len(kept), "n_spans": n_spans, "kept": kept})
+        return pa.array(out, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     return cut
 
 
-def distinct_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """One row per different text: ``version`` (its hash), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay."""
+def shortened_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """One row per different text that may hold repeats: ``version`` (its hash), ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
+
+    All other texts stay whole.
+    """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.xxhash64(text).alias("version"), text.alias("text"))
     found = rows.where(F.octet_length("text") >= length).mapInArrow(_anchor_rows(length), "version long, place int, anchor long")
@@ -195,22 +219,30 @@ def distinct_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     places = settled(found.join(several, "anchor").groupBy("version").agg(F.collect_set("place").alias("places")))
 
     different = rows.groupBy("version").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    contexts = different.join(places, "version").select("version", "text", "places").mapInArrow(_contexts(length), "anchor long, version long, start long, before long, context binary")
-    contexts = settled(contexts.withColumn("same", F.xxhash64("before", "context")))
-    searched = contexts.groupBy("anchor", "same", "before", "context").agg((F.count("*") > 1).alias("several"))
-    large = contexts.groupBy("anchor", "same").count().groupBy("anchor").count().where(F.col("count") > _SLICE)
-    large = settled(large.select("anchor", F.ceil(F.col("count") / _SLICE).cast("int").alias("slices")))
-    slices = F.coalesce("slices", F.lit(1))
-    sliced = searched.join(sent_if_small(large), "anchor", "left").withColumn("own", F.pmod("same", slices).cast("int"))
-    met = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1))).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    ordered = met.select("anchor", "low", "high", "same", "before", "context", "several").repartition("anchor", "low", "high").sortWithinPartitions("anchor", "low", "high")
+    suspects = settled(different.join(places, "version").select("version", "text", "copies", _filed(length)("text", "places").alias("filed")))
+    filed = suspects.select("version", F.explode("filed").alias("one")).select("version", "one.anchor", "one.same", "one.start")
+
+    # Of an anchor with very many contexts, equal ones are brought together before they reach the task that compares.
+    crowded = filed.groupBy("anchor").agg(F.count("*").alias("n"), F.countDistinct("same").alias("different")).where(F.col("n") > _SLICE)
+    crowded = sent_if_small(settled(crowded.select("anchor", F.ceil(F.col("different") / _SLICE).cast("int").alias("slices"))))
+    contexts = suspects.select("text", "filed").mapInArrow(_contexts, "anchor long, same long, before long, context binary").join(crowded, "anchor", "left")
+    once = contexts.where("slices is not null").groupBy("anchor", "slices", "same", "before", "context").agg((F.count("*") > 1).alias("several"))
+    searched = once.unionByName(contexts.where("slices is null").withColumns({"slices": F.lit(1), "several": F.lit(False)}))
+
+    met = searched.withColumn("own", F.pmod("same", "slices").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    met = met.select("anchor", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "same", "before", "context", "several")
+    ordered = met.repartition("anchor", "low", "high").sortWithinPartitions("anchor", "low", "high")
     ranges = ordered.mapInArrow(_repeats(length), "same long, begin long, end long")
-    placed = contexts.select("version", "start", "same").join(ranges, "same")
+    placed = filed.select("version", "start", "same").join(ranges, "same")
     marked = placed.groupBy("version").agg(F.collect_set(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("ranges"))
-    return different.join(marked, "version", "left").select("version", _cut(length)("text", "copies", "ranges").alias("left")).select("version", "left.*")
+    cut = suspects.select("version", "text", "copies").join(marked, "version", "left")
+    return cut.select("version", _cut(length)("text", "copies", "ranges").alias("left")).select("version", "left.*")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """For each row its ``doc_id`` with the counts of bytes and spans removed and ``kept_sha256``."""
-    left = distinct_texts(docs, length).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
-    return docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("version")).join(left, "version").drop("version")
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", F.xxhash64(text).alias("version"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    left = shortened_texts(docs, length).withColumn("left", F.sha2("kept", 256)).drop("kept")
+    counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_removed", "n_spans")]
+    return whole.join(left, "version", "left").select("doc_id", "n_bytes", *counts, F.coalesce("left", "whole").alias("kept_sha256"))
