@@ -308,15 +308,25 @@ def unmatched_events(events: DataFrame, lifecycle: DataFrame) -> DataFrame:
     return views.select(*cols).unionByName(comps.select(*cols))
 
 
-def attribution_loss(events: DataFrame, unmatched: DataFrame) -> DataFrame:
-    receipts = row_count(events.where(F.col("event") == settings.RECEIVED))
+def attribution_loss(events: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Per non-purchase kind: events, those that no receipt claimed, and their share of all receipts.
+
+    A receipt claims at most one view and one completion, and no event is claimed
+    twice, so the unclaimed ones are a difference of two counts.
+    """
     kinds = events.where(F.col("event") != settings.PURCHASE).groupBy("event").agg(F.count(F.lit(1)).alias("events"))
-    lost = unmatched.groupBy("event").agg(F.count(F.lit(1)).alias("_lost"))
-    return kinds.join(lost, "event", "left").select(
-        "event",
-        "events",
-        F.coalesce("_lost", F.lit(0)).cast("long").alias("unmatched"),
-        F.try_divide(F.coalesce("_lost", F.lit(0)).cast("double"), receipts).alias("share"),
+    claimed_views = lifecycle.select(F.count("view_transaction_id")).scalar()
+    claimed_comps = lifecycle.select(F.count("comp_transaction_id")).scalar()
+    unmatched = (
+        F.when(F.col("event") == settings.VIEWED, F.col("events") - claimed_views)
+        .when(F.col("event") == settings.COMPLETED, F.col("events") - claimed_comps)
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
+    # One row per kind of event: a small table, totalled in one task.
+    receipts = F.max(F.when(F.col("event") == settings.RECEIVED, F.col("events"))).over(Window.partitionBy())
+    return kinds.select("event", "events", unmatched.alias("unmatched"), receipts.alias("_receipts")).select(
+        "event", "events", "unmatched", F.try_divide(F.col("unmatched").cast("double"), F.col("_receipts")).alias("share")
     )
 
 

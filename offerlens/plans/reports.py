@@ -147,8 +147,8 @@ def unmatched_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attribution_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per non-purchase event kind: events, unclaimed events and their share of receipts."""
-    events = core.prepare_events(spark, source_dir)
-    return audit.attribution_loss(events, audit.unmatched_events(events, core.stored_lifecycle(spark, source_dir)))
+    events = core.events_where(spark, source_dir, F.col("event") != settings.PURCHASE)
+    return audit.attribution_loss(events, core.stored_lifecycle(spark, source_dir))
 
 
 def lifecycle_funnel(spark: SparkSession, source_dir: str, factor: float = 1.0) -> DataFrame:
