@@ -46,7 +46,10 @@ _ASIDE_WORDS = (
     "footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related replies respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
 ).split()
-_ASIDE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])(?:%s)(?![a-z])""" % "|".join(_ASIDE_WORDS), re.I)
+# "has-sidebar" and the like describe what surrounds an element, so they don't count.
+_ASIDE = re.compile(
+    r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:%s)(?![a-z])""" % "|".join(_ASIDE_WORDS), re.I
+)
 
 
 class _Page:

@@ -30,6 +30,11 @@ def test_odd_pages(source, text):
     assert html_text.main_text(source) == text
 
 
+@pytest.mark.parametrize("attribute, kept", [('class="post has-sidebar"', True), ("class=no-ads", True), ('data-id="share"', True), ('class="post sidebar"', False), ("id='comments'", False)])
+def test_names_of_what_surrounds_an_element(attribute, kept):
+    assert html_text.main_text(f"<div {attribute}><p>Some words.</p></div>") == ("Some words." if kept else "")
+
+
 def test_articles_of_a_column(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x" + " y" * 200_000)], "page_id long, html string")
     assert [len(row[0]) for row in pages.orderBy("page_id").select(html_text.article(pages.html)).collect()] == [0, 400_001]
