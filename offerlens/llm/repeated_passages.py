@@ -215,7 +215,8 @@ def shortened_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.xxhash64(text).alias("version"), text.alias("text"))
     found = rows.where(F.octet_length("text") >= length).mapInArrow(_anchor_rows(length), "version long, place int, anchor long")
-    several = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Settled, so that the join reads plain shuffled rows and Spark can split those of a very common anchor.
+    several = settled(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     places = settled(found.join(several, "anchor").groupBy("version").agg(F.collect_set("place").alias("places")))
 
     different = rows.groupBy("version").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
