@@ -4,7 +4,9 @@ Every element has a composite text density: its characters per tag, weighted dow
 the more of its text and tags are links. The sum of its children's densities is
 largest for the element that holds the article's paragraphs. The smallest density
 on the way from there up to the body is the page's threshold: beside the way,
-whatever reaches it is content too, the rest is not. Elements that are never
+whatever reaches it is content too. So are further sections of the article (of the
+same class, or with a fair share of its text) and headings of what is kept. The
+rest is not. Elements that are never
 article text (menus, footers, forms, adverts, reader comments and the like, by
 tag or by class) are left out before anything is counted.
 
@@ -38,6 +40,11 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 
 # Elements that end where one of these begins, and what they can't reach beyond.
 _ENDS_SAME = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
+# Parts of an article, never all of it, and what titles them.
+_PARTS = {"p", "ul", "ol", "li", "dl", "dt", "dd", "blockquote", "pre", "figure", "header"} | _INLINE
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"}
+_SECTION_SHARE = 0.2  # of the dense text of the article's main part
+
 _PARAGRAPH_STOPS = {"article", "section", "div", "td", "th", "li", "blockquote", "body", "main", "button", "table"}
 
 # Names in class, id or role that mark what isn't the article.
@@ -46,6 +53,7 @@ _ASIDE_WORDS = (
     "footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related replies respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
 ).split()
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # "has-sidebar" and the like describe what surrounds an element, so they don't count.
 _ASIDE = re.compile(
     r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:%s)(?![a-z])""" % "|".join(_ASIDE_WORDS), re.I
@@ -56,7 +64,7 @@ class _Page:
     """Elements in page order; an element's subtree is the stretch up to its ``end``."""
 
     def __init__(self, source: str):
-        self.parent, self.end, self.tag = [-1], [0], ["body"]
+        self.parent, self.end, self.tag, self.attributes = [-1], [0], ["body"], [""]
         self.chars, self.link_chars, self.tags, self.link_tags = [0], [0], [0], [0]
         self.texts: list[tuple[int, str | None]] = []  # element and text; None ends a block
         self._open, self._hidden = [0], 0
@@ -103,6 +111,7 @@ class _Page:
         self._open.append(len(self.tag))
         self.parent.append(self._open[-2])
         self.tag.append(tag)
+        self.attributes.append(more)
         for values in (self.end, self.chars, self.link_chars, self.tags, self.link_tags):
             values.append(0)
 
@@ -158,29 +167,79 @@ class _Page:
                 continue
             base = math.log(chars / max(1, chars - links) * links + link_share * chars + math.e)
             ratio = chars / max(1, links) * max(1, tags) / max(1, link_tags)
-            out.append(chars / max(1, tags) * math.log(max(ratio, 1.0)) / max(math.log(base), 1.0) if base > 1 else 0.0)
+            out.append(chars / max(1, tags) * math.log(max(ratio, 1.0)) / max(math.log(base), 1.0))
         return out
 
 
-def main_text(source: str) -> str:
-    """The article of one page: its blocks joined by an empty line."""
-    page = _Page(source)
-    page.count()
+def _content(page: _Page) -> list[bool]:
+    """Whether the text directly in each element belongs to the article."""
     density = page.densities()
     sums = [0.0] * len(density)
     for i in range(1, len(density)):
         sums[page.parent[i]] += density[i]
     best = max(range(len(sums)), key=sums.__getitem__)
+    most = sums[best]
+    while best and page.tag[best] in _PARTS:
+        best = page.parent[best]
+    up = best
+    while up and page.tag[up] != "article":
+        up = page.parent[up]
+    best = up or best  # the page itself says how far its article goes
+
+    way = {best: ""}
+    i = best
+    while i:
+        way[page.parent[i]] = _class(page.attributes[i])  # of the way's next element
+        i = page.parent[i]
+    threshold = min(density[i] for i in way)
+
+    # Text in no element but the body is judged as one block, with the inline elements in it.
+    loose = 0
+    for i, text in page.texts:
+        while i and page.tag[i] in _INLINE:
+            i = page.parent[i]
+        if text and not i:
+            loose += len(text) - text.count(" ")
 
-    path = {best}
-    while 0 not in path:
-        path.add(page.parent[min(path)])
-    threshold = min(density[i] for i in path)
     kept = [False] * len(density)
     for i in range(len(density)):
         up = page.parent[i]
-        beside = up in path and up != best and i not in path
-        kept[i] = i == best or (i > 0 and kept[up]) or (beside and density[i] >= threshold)
+        if i == best or (i and up not in way) or up == best:
+            kept[i] = i == best or kept[up]
+        elif i in way:
+            kept[i] = i > 0 or loose * math.log(max(1, loose)) >= threshold
+        elif page.tag[i] in _INLINE:
+            kept[i] = kept[up]
+        else:
+            same_class = bool(way[up]) and _class(page.attributes[i]) == way[up]
+            kept[i] = density[i] >= threshold or same_class or max(sums[i], density[i]) >= _SECTION_SHARE * most
+
+    # From the last to the first: a heading beside the way stays if anything up to the next heading does.
+    titled = dict.fromkeys(way, False)
+    for i in range(len(density) - 1, 0, -1):
+        up = page.parent[i]
+        if up not in way or up == best:
+            continue
+        if page.tag[i] in _HEADINGS and i not in way:
+            if titled[up] and not kept[i]:
+                for below in range(i, page.end[i]):
+                    kept[below] = True
+            titled[up] = kept[i]
+        else:
+            titled[up] |= kept[i] or i in way
+    return kept
+
+
+def _class(attributes: str) -> str:
+    found = _CLASS.search(attributes)
+    return found[1].strip("\"' ") if found else ""
+
+
+def main_text(source: str) -> str:
+    """The article of one page: its blocks joined by an empty line."""
+    page = _Page(source)
+    page.count()
+    kept = _content(page)
 
     blocks, block = [], []
     for i, text in [*page.texts, (0, None)]:

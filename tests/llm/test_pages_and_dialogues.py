@@ -35,6 +35,23 @@ def test_names_of_what_surrounds_an_element(attribute, kept):
     assert html_text.main_text(f"<div {attribute}><p>Some words.</p></div>") == ("Some words." if kept else "")
 
 
+STORY = [f"Paragraph {i} of the story tells at some length what happened on that day, and why." for i in range(6)]
+PARAGRAPHS = "".join(f"<p>{text}</p>" for text in STORY)
+
+
+def test_a_page_without_links_loses_its_boilerplate():
+    page = f'<body><div class="legal"><p>All rights reserved.</p></div><h1>Title</h1><div class="story">{PARAGRAPHS}</div><div><p>Call us.</p></div></body>'
+    assert html_text.main_text(page).split("\n\n") == ["Title", *STORY]
+
+
+def test_all_parts_of_an_article_stay():
+    parts = [f'<div class="part"><h2>Part {i}</h2>{PARAGRAPHS if i else "<p>Short.</p>"}</div>' for i in range(3)]
+    page = f"<div><h1>Title</h1>A lead that stands in <b>no</b> paragraph, but is as long as one of them, or even a little longer.{''.join(parts)}</div><div>Call us.</div>"
+    lead = "A lead that stands in no paragraph, but is as long as one of them, or even a little longer."
+    assert html_text.main_text(page).split("\n\n") == ["Title", lead, "Part 0", "Short.", "Part 1", *STORY, "Part 2", *STORY]
+    assert html_text.main_text(f"<article><p>Short.</p><div>{PARAGRAPHS}</div></article><div>Call us.</div>").split("\n\n") == ["Short.", *STORY]
+
+
 def test_articles_of_a_column(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x" + " y" * 200_000)], "page_id long, html string")
     assert [len(row[0]) for row in pages.orderBy("page_id").select(html_text.article(pages.html)).collect()] == [0, 400_001]
