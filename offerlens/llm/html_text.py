@@ -8,7 +8,8 @@ whatever reaches it is content too. So are further sections of the article (of t
 same class, or with a fair share of its text) and headings of what is kept. The
 rest is not. Elements that are never
 article text (menus, footers, forms, adverts, reader comments and the like, by
-tag or by class) are left out before anything is counted.
+tag or by class) are left out before anything is counted. A class word says nothing
+on a page where the elements that bear it hold most of the text outside links.
 
 Nulls and pages without text give an empty string. Broken markup is read as
 browsers do in the simple cases: paragraphs and list items end where the next
@@ -20,6 +21,8 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -55,9 +58,9 @@ _ASIDE_WORDS = (
 ).split()
 _CLASS = re.compile(r"""(?<![\w-])class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # "has-sidebar" and the like describe what surrounds an element, so they don't count.
-_ASIDE = re.compile(
-    r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:%s)(?![a-z])""" % "|".join(_ASIDE_WORDS), re.I
-)
+_ASIDE = re.compile(r"(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:%s)(?![a-z])" % "|".join(_ASIDE_WORDS), re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_LEAST_ARTICLE = 60  # characters; a page may hold nothing but a menu or a notice
 
 
 class _Page:
@@ -67,10 +70,13 @@ class _Page:
         self.parent, self.end, self.tag, self.attributes = [-1], [0], ["body"], [""]
         self.chars, self.link_chars, self.tags, self.link_tags = [0], [0], [0], [0]
         self.texts: list[tuple[int, str | None]] = []  # element and text; None ends a block
+        self.words: dict[int, set[str]] = {}  # elements with words that mark what isn't the article
         self._open, self._hidden = [0], 0
         self._read(source)
         while self._open:
             self._close()
+        if self.words:
+            self._leave_out()
 
     def _read(self, source: str) -> None:
         at, size = 0, len(source)
@@ -106,8 +112,12 @@ class _Page:
             if tag == "br" and not self._hidden:
                 self.texts.append((self._open[-1], " "))
             return
-        never = tag in _NEVER or bool(more) and bool(_ASIDE.search(more)) or tag == "header" and not any(self.tag[i] in ("article", "main") for i in self._open)
+        never = tag in _NEVER or tag == "header" and not any(self.tag[i] in ("article", "main") for i in self._open)
         self._hidden += bool(self._hidden or never)
+        if more and not self._hidden:
+            words = {word.lower() for names in _NAMES.findall(more) for word in _ASIDE.findall(names)}
+            if words:
+                self.words[len(self.tag)] = words
         self._open.append(len(self.tag))
         self.parent.append(self._open[-2])
         self.tag.append(tag)
@@ -140,6 +150,44 @@ class _Page:
         if not self._hidden:
             self.texts.append((self._open[-1], None))
 
+    def _leave_out(self) -> None:
+        """Drops the text of elements with a marking word, except words that most of the page's text bears."""
+        linked, unlinked = [False] * len(self.tag), [0] * len(self.tag)
+        for i in range(1, len(self.tag)):
+            linked[i] = self.tag[i] == "a" or linked[self.parent[i]]
+        for i, text in self.texts:
+            if text and not linked[i]:
+                unlinked[i] += len(text) - sum(map(len, _SPACE.findall(text)))
+        before = [0, *accumulate(unlinked)]
+
+        # Where an article element has the page's title, what stands beside it can't hold the article.
+        titles = (i for i in range(len(self.tag)) if self.tag[i] == "h1")
+        article = next((up for up in map(self.article_of, titles) if up), 0)
+
+        held: Counter[str] = Counter()
+        counted: dict[str, int] = {}  # where the last element with the word ends
+        for i, words in self.words.items():
+            if self.end[i] <= article or i >= self.end[article]:
+                continue
+            for word in words:
+                if i >= counted.get(word, 0):
+                    held[word] += before[self.end[i]] - before[i]
+                    counted[word] = self.end[i]
+        idle = {word for word, size in held.items() if size >= _LEAST_ARTICLE and 2 * size > before[-1]}
+
+        dropped, end = [False] * len(self.tag), 0
+        for i, words in self.words.items():
+            if i >= end and words - idle:
+                end = self.end[i]
+                dropped[i:end] = [True] * (end - i)
+        self.texts = [(i, text) for i, text in self.texts if text is None or not dropped[i]]
+
+    def article_of(self, i: int) -> int:
+        """The article element around an element, or 0."""
+        while i and self.tag[i] != "article":
+            i = self.parent[i]
+        return i
+
     def count(self) -> None:
         """Characters and tags of each element with all below it."""
         linked = [False] * len(self.tag)
@@ -181,10 +229,7 @@ def _content(page: _Page) -> list[bool]:
     most = sums[best]
     while best and page.tag[best] in _PARTS:
         best = page.parent[best]
-    up = best
-    while up and page.tag[up] != "article":
-        up = page.parent[up]
-    best = up or best  # the page itself says how far its article goes
+    best = page.article_of(best) or best  # the page itself says how far its article goes
 
     way = {best: ""}
     i = best

@@ -52,6 +52,25 @@ def test_all_parts_of_an_article_stay():
     assert html_text.main_text(f"<article><p>Short.</p><div>{PARAGRAPHS}</div></article><div>Call us.</div>").split("\n\n") == ["Short.", *STORY]
 
 
+@pytest.mark.parametrize("names", ["elementor-widget elementor-widget-text-editor", "article social-science", "post search-result"])
+def test_a_class_word_does_not_drop_the_article(names):
+    aside = '<div class="sidebar"><p>Other stories of the day.</p></div><div class="social"><p>Tell your friends.</p></div>'
+    whole = f'<div class="{names}">{PARAGRAPHS}</div><div class="legal">All rights reserved.</div>'
+    halves = "".join(f'<div class="{names}"><p>{"</p><p>".join(half)}</p></div>' for half in (STORY[:3], STORY[3:]))
+    for page in (whole, halves):
+        assert html_text.main_text(page + aside.replace("social", "menu")).split("\n\n") == STORY
+
+
+def test_an_advert_longer_than_the_article_is_left_out():
+    assert html_text.main_text(f'<div class="ad">{PARAGRAPHS}</div><article><h1>Title</h1><p>Some words.</p></article>') == "Title\n\nSome words."
+
+
+def test_long_reader_comments_are_left_out():
+    # Made-up comments, longer than the article.
+    comment = "<li><div><b>Ann</b> <i>today</i><p>I read it twice and still do not agree with what it says about that day.</p><span>Reply</span></div></li>"
+    assert html_text.main_text(f'<div class="story">{PARAGRAPHS}</div><div id="comments"><ol>{comment * 9}</ol></div>').split("\n\n") == STORY
+
+
 def test_articles_of_a_column(spark):
     pages = spark.createDataFrame([(1, None), (2, "<p>x" + " y" * 200_000)], "page_id long, html string")
     assert [len(row[0]) for row in pages.orderBy("page_id").select(html_text.article(pages.html)).collect()] == [0, 400_001]
