@@ -13,7 +13,8 @@ on a page where the elements that bear it hold most of the text outside links.
 
 Nulls and pages without text give an empty string. Broken markup is read as
 browsers do in the simple cases: paragraphs and list items end where the next
-begins, end tags without a start are ignored, open elements end with the page.
+begins, a head ends with the first text or element that can't stand in it, end tags
+without a start are ignored, open elements end with the page.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ _SPACE = re.compile(r"\s+")
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _NEVER = _RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "svg", "object", "menu"}
+_IN_HEAD = _RAW - {"textarea", "iframe", "xmp"} | {"head", "html", "base", "link", "meta"}
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 
 # Elements that end where one of these begins, and what they can't reach beyond.
@@ -83,6 +85,8 @@ class _Page:
         while at < size:
             found = _MARKUP.search(source, at)
             stop = found.start() if found else size
+            if self.tag[self._open[-1]] == "head" and source[at:stop].strip():
+                self._close()
             if stop > at and not self._hidden:
                 self.texts.append((self._open[-1], source[at:stop]))
             if not found:
@@ -91,6 +95,8 @@ class _Page:
             if not found["tag"]:
                 continue
             tag = found["tag"].lower()
+            if not found["end"] and tag not in _IN_HEAD and self.tag[self._open[-1]] == "head":
+                self._close()
             if found["end"]:
                 self._end_tag(tag)
             elif tag in _RAW:

@@ -61,6 +61,11 @@ def test_a_class_word_does_not_drop_the_article(names):
         assert html_text.main_text(page + aside.replace("social", "menu")).split("\n\n") == STORY
 
 
+@pytest.mark.parametrize("body", ["<body><p>Some words.", "<p>Some words.", "Some words.", "<body>Some words.</body>"])
+def test_a_head_without_an_end(body):
+    assert html_text.main_text(f"<html><head><meta charset=utf-8><title>T</title>\n<style>p {{}}</style><link rel=icon>{body}") == "Some words."
+
+
 def test_an_advert_longer_than_the_article_is_left_out():
     assert html_text.main_text(f'<div class="ad">{PARAGRAPHS}</div><article><h1>Title</h1><p>Some words.</p></article>') == "Title\n\nSome words."
 
