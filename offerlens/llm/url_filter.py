@@ -6,10 +6,12 @@ addresses are scored by the words in them. Host names run words together
 search over a unigram model); a multinomial naive Bayes model then weighs the
 words of host and path.
 
-Both models learn from the addresses at hand, all of them: the words of a fixed
-list are counted where punctuation already separates them, and an address with a
-word from ``UNWANTED`` counts as an example of an unwanted one. The word list
-bounds the models' size.
+Both models learn from all words of all addresses at hand. The splitter counts words
+where punctuation already separates them; a name that several hosts share is still
+split if its parts are the more common words. Then every address is split, and one
+with a word from ``UNWANTED`` counts as an example of an unwanted one. A word seen in
+only one address tells nothing about others, so the models hold the repeated words;
+their size grows with the vocabulary, not with the number of addresses.
 
 Nulls and addresses without "://" have an empty host and path and are allowed.
 """
@@ -31,7 +33,7 @@ UNWANTED = frozenset(
     "payday pharmacy pill pills poker porn porno roulette sex sexy slots spam torrents tracker viagra warez xxx".split()
 )
 
-# Words that other host names and paths are often made of.
+# Words that other host names and paths are often made of, known before any address is seen.
 ORDINARY = frozenset(
     "about academy all and app art article articles auto bank best big blog bonus book books business buy car center cheap city club com company cook data day "
     "daily design dev digital doctor eco education en energy es essex example family farm fashion film finance fit food for forum free fun game games garden "
@@ -42,10 +44,11 @@ ORDINARY = frozenset(
 )
 
 _KNOWN = UNWANTED | ORDINARY
-_LONGEST = max(map(len, _KNOWN))
 _OTHER = "<other>"
-_START = 50  # words that the common shares weigh as much as
-_LETTERS = re.compile("[a-z]+")
+_PART = range(3, 25)  # letters of a learned word that names are split into
+_START = 5  # examples that a word needs for half of its weight
+_MARGIN = 1.0  # log odds that block an address
+_LETTERS = re.compile(r"[^\W\d_]+")
 _CAPITALS = str.maketrans({chr(c): chr(c + 32) for c in range(0x41, 0x5B)})
 
 
@@ -68,34 +71,40 @@ def fitting_rule(host: str, path: str, rules: dict[str, str]) -> str | None:
     return max(fitting, key=len, default=None)
 
 
-class UrlModel:
-    """Word splitter and classifier from counts of (word, whether its address is unwanted)."""
-
-    def __init__(self, counts: dict[tuple[str, bool], int]):
-        totals = {word: counts.get((word, False), 0) + counts.get((word, True), 0) for word in _KNOWN}
-        seen = max(1, sum(totals.values()))
-        # Half of the probability is spread evenly, so that a rare word can still be split off.
-        self._word = {word: math.log(0.5 / len(_KNOWN) + 0.5 * count / seen) for word, count in totals.items()}
-        self._unknown_start, self._unknown_letter = -math.log(10), -math.log(6)
-
-        # Chances start at the word's share of all addresses, so that only what differs between the two kinds weighs.
-        # Every listed word has one example of its own kind more than it was seen.
-        of = {(word, kind): counts.get((word, kind), 0) + (word in (UNWANTED if kind else ORDINARY)) for word in [*_KNOWN, _OTHER] for kind in (False, True)}
-        size = {kind: sum(count for (_, k), count in of.items() if k == kind) for kind in (False, True)}
-        share = lambda word: (1 + of[word, False] + of[word, True]) / (len(of) + size[False] + size[True])
-        chance = lambda word, kind: (of[word, kind] + _START * share(word)) / (size[kind] + _START)
-        self._weight = {word: math.log(chance(word, True) / chance(word, False)) for word in [*_KNOWN, _OTHER]}
+class Splitter:
+    """Splits names into words, from how often each word was seen by itself."""
+
+    def __init__(self, counts: dict[str, int]):
+        self._count = counts
+        seen = max(1, sum(counts.values()))
+        # Half of the probability is spread evenly over the listed words, so that a rare one can still be split off.
+        parts = _KNOWN | {word for word in counts if len(word) in _PART}
+        self._word = {word: math.log(0.5 * (word in _KNOWN) / len(_KNOWN) + 0.5 * counts.get(word, 0) / seen) for word in parts if word in _KNOWN or counts[word]}
+        self._unknown_start, self._unknown_letter = -math.log(max(10, seen / 1000)), -math.log(6)
 
     @lru_cache(1 << 14)
     def split(self, letters: str) -> tuple[str, ...]:
         """The likeliest words of a run of letters; what fits no word stays whole."""
+        if letters in _KNOWN:
+            return (letters,)
+        parts = self._parts(letters)
+        if len(parts) == 1:
+            return parts
+        if letters in self._count and not _KNOWN.issuperset(parts):
+            typical = sum(math.log(self._count.get(part, 0) + 0.5) for part in parts) / len(parts)
+            if not all(part in self._word for part in parts) or typical <= math.log(self._count[letters]):
+                return (letters,)
+        return tuple(word for part in parts for word in (self.split(part) if part in self._word else (part,)))
+
+    def _parts(self, letters: str) -> tuple[str, ...]:
         best: list[tuple[float, int]] = [(0.0, 0)]
         unknown = (-math.inf, 0)  # best way to be inside an unknown stretch, and where that began
         for end in range(1, len(letters) + 1):
             begun = best[end - 1][0] + self._unknown_start
             unknown = max(unknown, (begun, end - 1), key=lambda x: x[0])
             unknown = (unknown[0] + self._unknown_letter, unknown[1])
-            ways = [(best[start][0] + self._word[letters[start:end]], start) for start in range(max(0, end - _LONGEST), end) if letters[start:end] in self._word]
+            starts = range(max(end == len(letters), end - _PART[-1]), end)  # never the whole
+            ways = [(best[start][0] + self._word[letters[start:end]], start) for start in starts if letters[start:end] in self._word]
             best.append(max([unknown, *ways]))
         words, end = [], len(letters)
         while end:
@@ -104,20 +113,56 @@ class UrlModel:
             end = start
         return tuple(reversed(words))
 
+    def words(self, host: str, path: str) -> list[str]:
+        """Words of an address without the host's last label, which tells the registry, unless it is a listed word."""
+        names, _, last = host.lower().rpartition(".")
+        pieces = _LETTERS.findall(f"{names} {last if not names or last in UNWANTED else ''} {path.lower()}")
+        return [word for piece in pieces for word in self.split(piece)]
+
+
+class UrlModel:
+    """Classifier from counts of (word, whether its address is unwanted)."""
+
+    def __init__(self, splitter: Splitter, counts: dict[tuple[str, bool], int]):
+        self._splitter = splitter
+        wanted, unwanted = (1 + sum(count for (_, of), count in counts.items() if of == kind) for kind in (False, True))
+        share, usual = unwanted / (wanted + unwanted), math.log(unwanted / wanted)
+        self._weight = {}
+        for word in {*_KNOWN, _OTHER, *(word for word, _ in counts)}:
+            # Every listed word starts with a few examples of its own kind.
+            good, bad = (counts.get((word, kind), 0) + _START * (word in (UNWANTED if kind else ORDINARY)) for kind in (False, True))
+            weight = math.log((bad + _START * share) / (good + _START * (1 - share))) - usual
+            # Unwanted sites use ordinary words too, so these clear an address only a little.
+            self._weight[word] = max(-1.0, weight * (good + bad) / (good + bad + _START))
+
     def score(self, host: str, path: str) -> float:
         """Log odds that an address is unwanted, if either kind were as frequent."""
-        pieces = _LETTERS.findall(f"{host} {path.lower()}")
-        return sum(self._weight.get(word, self._weight[_OTHER]) for piece in pieces for word in self.split(piece))
+        return sum(self._weight.get(word, self._weight[_OTHER]) for word in self._splitter.words(host, path))
+
+
+def _seen_alone(urls: DataFrame) -> DataFrame:
+    """Words between punctuation, with the other hosts and the other addresses' paths that have them."""
+    host, path = (F.lower(F.regexp_extract("url", pattern, 1)) for pattern in ("://([^/?#]*)", "://[^/?#]*([^?#]*)"))
+    words = lambda text: F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), F.lit(1)))).alias("word")
+    in_hosts = urls.select(host.alias("host")).distinct().select(words(F.col("host")))
+    counted = [table.groupBy("word").agg((F.count("*") - 1).alias("others")) for table in (in_hosts, urls.select(words(path)))]
+    return counted[0].unionAll(counted[1]).where("others > 0").groupBy("word").agg(F.sum("others").alias("others"))
 
 
 def learn(urls: DataFrame) -> UrlModel:
-    """Counts the list's words over all addresses of the column ``url``."""
-    rest = F.lower(F.regexp_extract("url", r"://([^?#]*)", 1))
-    words = F.regexp_extract_all(rest, F.lit("([a-z]+)"), 1)
-    marked = urls.where("url is not null").select(words.alias("words")).withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, sorted(UNWANTED)))))
-    known = F.when(F.col("word").isin(*sorted(_KNOWN)), F.col("word")).otherwise(_OTHER)
-    rows = marked.select("unwanted", F.explode("words").alias("word")).groupBy(known.alias("word"), "unwanted").count().collect()
-    return UrlModel({(row["word"], row["unwanted"]): row["count"] for row in rows})
+    """Counts the words of all addresses of the column ``url``."""
+    urls = urls.where("url is not null").select("url")
+    splitter = Splitter({row["word"]: row["others"] for row in _seen_alone(urls).collect()})
+
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def split(column: pa.Array) -> pa.Array:
+        return pa.array([sorted(set(splitter.words(*split_url(url)))) for url in column.to_pylist()], pa.list_(pa.string()))
+
+    marked = urls.select(split("url").alias("words")).withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, sorted(UNWANTED)))))
+    counts = marked.select("unwanted", F.explode("words").alias("word")).groupBy("word").agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good"))
+    repeated = F.when(F.col("good") + F.col("bad") > 1, F.col("word")).otherwise(_OTHER).alias("word")
+    rows = counts.groupBy(repeated).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).collect()
+    return UrlModel(splitter, {(row["word"], kind): row["bad" if kind else "good"] for row in rows for kind in (False, True)})
 
 
 _VERDICT = T.StructType([T.StructField(name, T.StringType()) for name in ("host", "path", "rule", "verdict")])
@@ -131,7 +176,7 @@ def verdicts(column: Column, model: UrlModel, rules: dict[str, str]) -> Column:
     def judge(url: str | None) -> dict[str, str | None]:
         host, path = split_url(url)
         rule = fitting_rule(host, path, rules)
-        verdict = rules[rule] if rule else "block" if host and model.score(host, path) > 0 else "allow"
+        verdict = rules[rule] if rule else "block" if host and model.score(host, path) > _MARGIN else "allow"
         return {"host": host, "path": path, "rule": rule, "verdict": verdict}
 
     @F.arrow_udf(_VERDICT)

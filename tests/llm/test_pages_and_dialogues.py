@@ -92,6 +92,17 @@ def test_urls(spark):
     assert tuple(rows[5])[:3] == ("", "", None) and {row.verdict for row in rows[8:]} == {"allow"}
 
 
+def test_words_of_unwanted_addresses_are_learned(spark):
+    # Made-up addresses; "apuestas" and "wett" are in no list.
+    urls = [f"http://site{i}.example.net/{'casino/apuestas' if i % 2 else 'poker/wett'}/{i}" for i in range(200)]
+    urls += [f"http://site{i}.example.net/{'online/zeitung' if i % 2 else 'bonus/garten'}/{i}" for i in range(2000)]
+    urls += [f"http://bestcasinobets.example.com/gewinn/{i}" for i in range(50)]
+    model = url_filter.learn(spark.createDataFrame([(url,) for url in urls], "url string"))
+    judged = ["http://apuestasonline.example.net/", "http://wettbonus.example.net/", "http://gewinn.example.net/", "http://zeitungonline.example.net/", "http://gartenbonus.example.net/"]
+    table = spark.createDataFrame([(url,) for url in judged], "url string")
+    assert [row[0] for row in table.select(url_filter.verdicts(table.url, model, {}).verdict).collect()] == ["block"] * 3 + ["allow"] * 2
+
+
 def test_perspectives_of_a_dialogue(spark):
     # Made-up dialogue of three speakers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob lee", None), (1, 3, "ann", "Bye"), (1, 70, "cy", "Late"), (None, 0, "ann", "Alone"), (2, 0, None, "Who?")]
