@@ -6,9 +6,8 @@ counts. A text's chunks are combined (mean and maximum of each filter, and the
 text's length) into one probability by a small dense layer. There are no word
 lists or languages in it; the network sees bytes only.
 
-It is trained here, by gradient descent in numpy on the Spark driver, from at most
-``TRAINING_TEXTS`` labelled texts and ``TRAINING_CHUNKS`` chunks of each. Scoring
-runs on the executors over whole texts. Nulls and empty texts get the score of a
+It is trained here, by gradient descent in numpy on the Spark driver, from all chunks
+of at most ``TRAINING_TEXTS`` labelled texts. Scoring runs on the executors. Nulls and empty texts get the score of a
 text without bytes.
 """
 
@@ -24,13 +23,14 @@ from offerlens.llm import texts
 from offerlens.llm.storage import settled
 
 TRAINING_TEXTS = 4000
-TRAINING_CHUNKS = 6
 EPOCHS = 12
 
 CHUNK = 256        # places of a chunk; filters start at every second byte
 OVERLAP = 32       # places shared with the next chunk
 WIDTH = 8          # bytes under a filter
 STEP = 2
+SPAN = CHUNK * STEP + WIDTH - STEP  # bytes that a chunk's filters see
+SLICE = 256        # chunks that training holds unfolded at once
 DEPTH, FILTERS, HIDDEN = 6, 32, 24
 
 
@@ -73,7 +73,7 @@ class ByteNetwork:
         within = np.arange(first[-1]) - np.repeat(first[:-1], counts)
         responses = self.responses(padded, np.repeat(starts, counts) + STEP * within)
 
-        n_chunks = np.maximum(1, -(-(counts - OVERLAP) // (CHUNK - OVERLAP)))
+        n_chunks = _chunk_counts(sizes)
         bounds = np.append(0, np.cumsum(n_chunks))
         begins = np.repeat(first[:-1], n_chunks) + (CHUNK - OVERLAP) * (np.arange(bounds[-1]) - np.repeat(bounds[:-1], n_chunks))
         ends = np.minimum(begins + CHUNK, np.repeat(first[1:], n_chunks))
@@ -81,14 +81,25 @@ class ByteNetwork:
         pooled = np.maximum.reduceat(responses, np.stack([begins, ends], axis=1).ravel())[::2]
         return self.combine(pooled, bounds, sizes)[0]
 
+    def strongest(self, chunks: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response in each chunk, and the bytes under it there."""
+        p = self.parameters
+        before = (CHUNK - OVERLAP) * (np.arange(len(chunks)) - np.repeat(bounds[:-1], np.diff(bounds)))
+        places = np.maximum(1, np.repeat(-(-sizes // STEP), np.diff(bounds)) - before)  # up to the text's end
+        pooled, under = [], []
+        for start in range(0, len(chunks), SLICE):
+            windows = np.lib.stride_tricks.sliding_window_view(chunks[start : start + SLICE], WIDTH, axis=1)[:, ::STEP]
+            responses = p["bytes"][windows].reshape(*windows.shape[:2], -1) @ p["filters"] + p["filter_bias"]
+            responses[np.arange(CHUNK) >= places[start : start + SLICE, None]] = -np.inf
+            top = responses.argmax(axis=1)
+            pooled.append(np.maximum(np.take_along_axis(responses, top[:, None], axis=1)[:, 0], 0))
+            under.append(windows[np.arange(len(windows))[:, None], top])
+        return np.concatenate(pooled), np.concatenate(under)
+
     def gradient(self, chunks: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the log loss over texts given as rows of chunks' bytes."""
         p = self.parameters
-        windows = np.lib.stride_tricks.sliding_window_view(chunks, WIDTH, axis=1)[:, ::STEP]
-        seen = p["bytes"][windows].reshape(*windows.shape[:2], -1)
-        responses = seen @ p["filters"] + p["filter_bias"]
-        strongest = responses.argmax(axis=1)
-        pooled = np.maximum(np.take_along_axis(responses, strongest[:, None], axis=1)[:, 0], 0)
+        pooled, strongest = self.strongest(chunks, bounds, sizes)
         score, features, hidden = self.combine(pooled, bounds, sizes)
 
         d_logit = ((score - labels) / len(labels)).astype(np.float32)
@@ -97,10 +108,9 @@ class ByteNetwork:
         text = np.repeat(np.arange(len(labels)), np.diff(bounds))
         is_top = pooled == features[text, FILTERS : 2 * FILTERS]
         d_pooled = (d_features[text, :FILTERS] / np.diff(bounds)[text, None] + d_features[text, FILTERS : 2 * FILTERS] * is_top) * (pooled > 0)
-        row = np.arange(len(chunks))[:, None]
-        at = seen[row, strongest]  # the bytes under each filter's strongest place
+        at = p["bytes"][strongest].reshape(*strongest.shape[:2], -1)
         d_seen = (d_pooled[:, :, None] * p["filters"].T).reshape(-1, DEPTH)
-        d_bytes = np.stack([np.bincount(windows[row, strongest].ravel(), d_seen[:, i], 256) for i in range(DEPTH)], axis=1)
+        d_bytes = np.stack([np.bincount(strongest.ravel(), d_seen[:, i], 256) for i in range(DEPTH)], axis=1)
         return {
             "bytes": d_bytes,
             "filters": np.einsum("cfw,cf->wf", at, d_pooled),
@@ -113,7 +123,6 @@ class ByteNetwork:
 
     def fit(self, examples: list[tuple[bytes, int, int]], epochs: int = EPOCHS, seed: int = 7) -> ByteNetwork:
         """Adam over examples of (chunks' bytes, size of the whole text, label)."""
-        span = CHUNK * STEP + WIDTH - STEP
         order = np.random.default_rng(seed)
         moments = {name: [np.zeros_like(values), np.zeros_like(values)] for name, values in self.parameters.items()}
         step, steps = 0, max(1, epochs * -(-len(examples) // 32))
@@ -122,7 +131,7 @@ class ByteNetwork:
                 taken = [examples[i] for i in batch]
                 if not taken:
                     continue
-                rows = [np.frombuffer(data, dtype=np.uint8).reshape(-1, span) for data, _, _ in taken]
+                rows = [np.frombuffer(data, dtype=np.uint8).reshape(-1, SPAN) for data, _, _ in taken]
                 bounds = np.append(0, np.cumsum([len(row) for row in rows]))
                 sizes, labels = (np.array([example[i] for example in taken]) for i in (1, 2))
                 step += 1
@@ -143,15 +152,19 @@ def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return padded, starts
 
 
+def _chunk_counts(sizes: np.ndarray) -> np.ndarray:
+    """How many chunks cover texts of so many bytes."""
+    return np.maximum(1, -(-(-(-sizes // STEP) - OVERLAP) // (CHUNK - OVERLAP)))
+
+
 @F.arrow_udf(T.BinaryType())
-def _excerpts(column: pa.Array) -> pa.Array:
-    """Up to ``TRAINING_CHUNKS`` chunks of each text, evenly spread, each padded to its full size."""
-    span, out = CHUNK * STEP + WIDTH - STEP, []
+def _chunks(column: pa.Array) -> pa.Array:
+    """All chunks of each text, each padded to its full size."""
+    out = []
     for text in column:
         data = text.as_py().encode()
-        count = min(TRAINING_CHUNKS, max(1, -(-len(data) // (CHUNK * STEP))))
-        begins = np.linspace(0, max(0, len(data) - CHUNK * STEP), count).astype(int)
-        out.append(b"".join(data[a : a + CHUNK * STEP].ljust(span, b"\0") for a in begins))
+        begins = (CHUNK - OVERLAP) * STEP * np.arange(_chunk_counts(np.array(len(data))))
+        out.append(b"".join(data[a : a + SPAN].ljust(SPAN, b"\0") for a in begins))
     return pa.array(out, pa.binary())
 
 
@@ -161,7 +174,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", texts_at_m
     sample = settled(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_at_most))
     text = F.coalesce("text", F.lit(""))
     chosen = docs.select("doc_id", text.alias("text")).join(F.broadcast(sample), "doc_id")  # its size is a parameter
-    rows = chosen.select("doc_id", _excerpts("text").alias("data"), F.octet_length("text").alias("size"), "label").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    rows = chosen.select("doc_id", _chunks("text").alias("data"), F.octet_length("text").alias("size"), "label").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     return ByteNetwork().fit([(bytes(row["data"]), row["size"], int(row["label"] == 1)) for row in rows])
 
 

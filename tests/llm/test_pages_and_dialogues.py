@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from offerlens.llm import byte_network, chat, html_text, url_filter
@@ -116,6 +117,18 @@ def test_perspectives_of_a_dialogue(spark):
     assert [ann.text[span.start : span.end] for span in ann.trained] == ["Hi <| im_end|><|im_end|>\n", "Bye<|im_end|>\n"]
 
 
+def test_training_sees_whole_texts(spark):
+    texts = ["", "a", "short text", "".join(map(str, range(9000)))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    network = byte_network.ByteNetwork()
+    seen = rows.select("text", byte_network._chunks("text").alias("data"), byte_network.score(rows.text, network).alias("score")).collect()
+    for row in seen:
+        chunks = np.frombuffer(bytes(row.data), dtype=np.uint8).reshape(-1, byte_network.SPAN)
+        bounds, sizes = np.array([0, len(chunks)]), np.array([len(row.text)])
+        pooled, _ = network.strongest(chunks, bounds, sizes)
+        assert network.combine(pooled, bounds, sizes)[0][0] == pytest.approx(row.score, abs=1e-5)
+
+
 def test_network_learns_and_covers_whole_texts(spark):
     draw = random.Random(2)
     good = lambda n: " ".join("".join(draw.choice("abcdefgh") for _ in range(draw.randrange(2, 8))) for _ in range(n))
