@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import byte_network, chat, decontamination, html_text, line_dedup, mixing, quality_rules, repeated_passages, simhash, url_filter
+from offerlens.llm import byte_network, chat, decontamination, html_text, line_dedup, mixing, quality_rules, repeated_passages, simhash, toxicity, url_filter
 
 
 # Sites and sections that are judged by hand.
@@ -89,3 +89,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the bytes that occur elsewhere too, and a digest of what stays."""
     return repeated_passages.without_repeats(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the probability that they are toxic and the sentences at fault; a third of all ids is held out from training."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.learn(documents.select("doc_id", "text"), labels.where(~held_out))
+    judged = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity.score(F.col("text"), model).alias("judged"))
+    return judged.select("doc_id", "held_out", "judged.score", F.expr("int(judged.score >= 0.7)").alias("predicted"), "judged.offending")
