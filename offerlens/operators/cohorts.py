@@ -171,3 +171,23 @@ def assemble_training_table(
         .withColumn("split", account_split("account_id", train_share))
         .select(*TRAINING_COLUMNS)
     )
+
+
+def training_changes(before: DataFrame, after: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Training rows that were added, removed or revised (another anchor, or a target more than ``tolerance`` off)."""
+    old = before.select("transaction_id", F.struct("account_id", "offer_ended_at", "target").alias("old"))
+    new = after.select("transaction_id", F.struct("account_id", "offer_ended_at", "target").alias("new"))
+    same_target = F.coalesce(F.abs(F.col("old.target") - F.col("new.target")) <= tolerance, F.col("old.target").isNull() & F.col("new.target").isNull())
+    same = F.col("old.offer_ended_at").eqNullSafe(F.col("new.offer_ended_at")) & same_target
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~same, "revised")
+    return (
+        old.join(new, "transaction_id", "full")
+        .select(
+            "transaction_id",
+            F.coalesce("new.account_id", "old.account_id").alias("account_id"),
+            change.alias("change"),
+            F.col("old.target").alias("target_before"),
+            F.col("new.target").alias("target_after"),
+        )
+        .where("change is not null")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.prepare import flatten_events
+from offerlens.session import stored
 from offerlens.sources import schemas
 
 _DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}"
@@ -38,7 +39,8 @@ def validate_lines(drops: DataFrame) -> DataFrame:
     """Add ``valid`` and ``problem`` to drop lines (drop_file, line_no, line)."""
     # A line is one JSON value only if what follows it is still where it belongs.
     pair = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(',"'), F.md5("line"), F.lit('"]')))
-    v = F.when(F.try_variant_get(pair, "$[1]", "string") == F.md5("line"), F.try_variant_get(pair, "$[0]", "variant"))
+    parsed = F.when(F.try_variant_get(pair, "$[1]", "string") == F.md5("line"), F.try_variant_get(pair, "$[0]", "variant"))
+    lines, v = drops.withColumn("_json", parsed), F.col("_json")  # a column, so that all checks read one parse
     logged_text = F.try_variant_get(v, "$.logged_at", "string")
     checks = [
         ("not_json_object", v.isNull() | ~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))),
@@ -64,7 +66,7 @@ def validate_lines(drops: DataFrame) -> DataFrame:
     problem = F.lit(None).cast("string")
     for name, failed in reversed(checks):
         problem = F.when(failed, F.lit(name)).otherwise(problem)
-    return drops.withColumn("problem", problem).withColumn("valid", F.col("problem").isNull())
+    return lines.withColumn("problem", problem).withColumn("valid", F.col("problem").isNull()).drop("_json")
 
 
 def parse_valid_lines(validated: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def new_drop_events(valid_rows: DataFrame, known_ids: DataFrame) -> DataFrame:
 
 def merge_drops(log_events: DataFrame, drops: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The merged log (one row per event id, log rows kept) and the quarantined lines."""
-    validated = validate_lines(drops)
+    validated = stored(validate_lines(drops))  # a filter on ``valid`` would parse each line again for every check
     log_rows = log_events.withColumn("source", F.lit("log")).select(*MERGED_COLUMNS)
     added = new_drop_events(parse_valid_lines(validated), log_events.select("transaction_id"))
     return log_rows.unionByName(added), quarantine(validated)

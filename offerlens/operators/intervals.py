@@ -144,23 +144,18 @@ def overlap_pairs(intervals: DataFrame, bucket_days: float = 1.0) -> DataFrame:
     )
 
 
-def window_spend(
-    anchors: DataFrame,
-    purchases: DataFrame,
-    window_days: float = settings.SPEND_WINDOW,
-    bucket_days: float = 1.0,
-) -> DataFrame:
-    """Purchases of the account in the closed window [anchor, anchor + window_days].
+def spend_in_periods(periods: DataFrame, purchases: DataFrame, by: str, bucket_days: float = 1.0) -> DataFrame:
+    """Purchases of each period's account from ``lo`` to ``hi``, both ends included, added up for each ``by``.
 
-    ``anchors`` holds transaction_id, account_id and offer_ended_at; ``purchases``
-    holds account_id, time_since_test_start and transaction_amount. Purchases are
-    first reduced to one row per (account, instant) on the map side, so an
-    account with millions of small purchases shrinks to its distinct instants
-    before the shuffle. Both sides then meet on (account, day bucket).
+    ``periods`` holds ``by``, account_id, lo and hi; ``purchases`` holds account_id,
+    time_since_test_start and transaction_amount. Purchases are first reduced to one
+    row per (account, instant) on the map side, so an account with millions of small
+    purchases shrinks to its distinct instants before the shuffle. Both sides then
+    meet on (account, day bucket).
 
-    Returns one row per anchor that has at least one purchase in its window:
-    transaction_id, purchases (count, null amounts included), amount_count and
-    target (sum of non-null amounts summed exactly in cents, null if none).
+    Returns a row for each ``by`` with at least one purchase: ``by``, purchases (count,
+    null amounts included), amount_count and target (sum of non-null amounts summed
+    exactly in cents, null if none).
     """
     per_instant = (
         purchases.where(F.col("account_id").isNotNull() & F.col("time_since_test_start").isNotNull())
@@ -172,22 +167,45 @@ def window_spend(
         )
         .withColumn("bucket", F.floor(F.col("t") / bucket_days))
     )
-    spread = anchors.select(
-        "transaction_id",
-        "account_id",
-        F.col("offer_ended_at").alias("lo"),
-        (F.col("offer_ended_at") + window_days).alias("hi"),
-    ).select("*", _day_buckets("lo", "hi", bucket_days).alias("bucket"))
+    spread = periods.select(by, "account_id", "lo", "hi", _day_buckets("lo", "hi", bucket_days).alias("bucket"))
     joined = spread.join(per_instant, ["account_id", "bucket"]).where(
         (F.col("t") >= F.col("lo")) & (F.col("t") <= F.col("hi"))
     )
-    return joined.groupBy("transaction_id").agg(
+    return joined.groupBy(by).agg(
         F.sum("n").alias("purchases"),
         F.sum("n_amount").alias("amount_count"),
         F.sum("amount").cast("double").alias("target"),
     )
 
 
+def window_spend(
+    anchors: DataFrame,
+    purchases: DataFrame,
+    window_days: float = settings.SPEND_WINDOW,
+    bucket_days: float = 1.0,
+) -> DataFrame:
+    """Purchases of the account in the closed window [anchor, anchor + window_days], by transaction_id.
+
+    ``anchors`` holds transaction_id, account_id and offer_ended_at; see ``spend_in_periods``.
+    """
+    windows = anchors.select(
+        "transaction_id",
+        "account_id",
+        F.col("offer_ended_at").alias("lo"),
+        (F.col("offer_ended_at") + window_days).alias("hi"),
+    )
+    return spend_in_periods(windows, purchases, "transaction_id", bucket_days)
+
+
+def merged_periods(periods: DataFrame, *by: str) -> DataFrame:
+    """Overlapping or touching periods (lo to hi) of each ``by`` as one."""
+    order = Window.partitionBy(*by).orderBy("lo", "hi")
+    latest = F.max("hi").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = periods.withColumn("_begins", (latest.isNull() | (F.col("lo") > latest)).cast("int"))
+    numbered = begins.withColumn("_number", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*by, "_number").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_number")
+
+
 def expiry_events(events: DataFrame, offers: DataFrame) -> DataFrame:
     """The event log plus one 'offer end' row per receipt at receipt time + duration.
 

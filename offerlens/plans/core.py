@@ -8,7 +8,7 @@ instead of recomputing them, as a data team would from one nightly build.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens import session as sess
@@ -18,6 +18,7 @@ from offerlens.sources import tables
 
 LIFECYCLE_TABLE = "lifecycle"
 TRAINING_TABLE = "training"
+REFRESHED_TABLE = "training-refreshed"
 
 
 # Clean inputs ---------------------------------------------------------------
@@ -142,6 +143,76 @@ def stored_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return found if found is not None else training_table(spark, source_dir)
 
 
+def training_rows(events: DataFrame, profiles: DataFrame, offers: DataFrame) -> DataFrame:
+    """The training table of a clean event log; each account's rows depend on its own events only."""
+    treated = cohorts.treated_cohort(lifecycle.build_offer_lifecycle(events.where(offer_events()), offers))
+    rows = cohorts.cohort_rows(treated, cohorts.control_cohort(events.where(early_events())))
+    return cohorts.assemble_training_table(rows, events.where(purchases()), profiles, offers)
+
+
+def refresh_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the training table up to date with late event drops; returns the rows that changed.
+
+    Only accounts with new events are rebuilt, from their part of the log. The refreshed
+    table is stored, replacing the last refresh. Invalid drop lines go to the quarantine.
+    """
+    lines = sess.stored(ingest.validate_lines(tables.read_event_drops(spark, source_dir)))
+    tables.write_table(ingest.quarantine(lines), sess.table_path(spark, source_dir, QUARANTINE_TABLE))
+    log = tables.read_offer_events(spark, source_dir)
+    new = ingest.new_drop_events(ingest.parse_valid_lines(lines), log.select(F.col("event_id").alias("transaction_id")))
+    new = sess.stored(new.drop("source"))
+    touched = sess.stored(new.where("account_id is not null").select("account_id").distinct())
+
+    events = prepare.prepare_events(log.join(touched, "account_id", "left_semi").select(*log.columns)).unionByName(new)
+    after = sess.stored(training_rows(events, prepare_profiles(spark, source_dir), prepare_offers(spark, source_dir)))
+    before = stored_training_table(spark, source_dir)
+    untouched = before.join(touched, "account_id", "left_anti").select(*before.columns)
+    tables.write_table(untouched.unionByName(after), sess.table_path(spark, source_dir, REFRESHED_TABLE))
+    return cohorts.training_changes(before.join(touched, "account_id", "left_semi"), after)
+
+
+def account_offer_history(spark: SparkSession, source_dir: str, account_id: str | None = None, buckets: int = 64) -> DataFrame:
+    """Each account's receipts in order, with their claims and overlaps; or those of one account.
+
+    The history is stored in folders of accounts (``buckets`` of them), so a lookup
+    opens the files of one folder only.
+    """
+    path = sess.table_path(spark, source_dir, f"history-{buckets}")
+    bucket = lambda account: F.pmod(F.xxhash64(account), F.lit(buckets)).cast("int")
+    if not tables.is_present(spark, path):
+        order = Window.partitionBy("account_id").orderBy("received_at", "transaction_id")
+        numbered = stored_lifecycle(spark, source_dir).withColumn("position", F.row_number().over(order).cast("long"))
+        kinds = prepare_offers(spark, source_dir).select("offer_id", "offer_type")
+        rows = numbered.join(kinds, "offer_id").withColumn("bucket", bucket("account_id"))
+        # By range, not by hash: an account with very many receipts is written by several tasks.
+        ranged = rows.repartitionByRange("bucket", "account_id", "position").sortWithinPartitions("bucket", "account_id", "position")
+        ranged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    history = tables.read_table(spark, path)
+    if account_id is not None:
+        wanted = F.lit(account_id)
+        history = history.where((F.col("bucket") == bucket(wanted)) & (F.col("account_id") == wanted))
+    columns = lifecycle.LIFECYCLE_COLUMNS
+    return history.select("account_id", "position", *columns[1:3], "offer_type", *columns[3:])
+
+
+def load_exports(spark: SparkSession, exports: str, target: str) -> DataFrame:
+    """Turn JSON exports into the input tables of all other jobs; returns the clean events.
+
+    ``exports`` holds ``offers.json``, ``profiles.json`` and ``events.json`` with one object
+    per line. The tables are written to ``target``, which can then be given to any job as its
+    input folder. Events without an id get one made of their content, so it doesn't
+    depend on the order of the lines or on how they are split over files.
+    """
+    loaded = {
+        "offer_catalog": tables.read_offers_json(spark, f"{exports}/offers.json"),
+        "account_profiles": tables.read_profiles_json(spark, f"{exports}/profiles.json"),
+        "offer_events": tables.read_events_json(spark, f"{exports}/events.json"),
+    }
+    for name, rows in loaded.items():
+        tables.write_table(rows, tables.table_file(target, name))
+    return prepare_events(spark, target).drop("logged_at")
+
+
 def lifecycle_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the lifecycle and training tables, read both back and report row counts."""
     rows = []

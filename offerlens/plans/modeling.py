@@ -12,15 +12,21 @@ import json
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlens import session as sess
+from offerlens import settings
 from offerlens.operators import evaluation, explain, tuning
 from offerlens.operators import model as M
+from offerlens.operators.boosting import BoostedModel
 from offerlens.plans import core
 from offerlens.sources import tables
 
+# A catalogue of at most this many offers is ranked for each account.
+MOST_OFFERS = 10_000
+
 
 def _model_path(spark: SparkSession, source_dir: str, m: M.SpendModel) -> str:
     key = hashlib.sha1(json.dumps([m.features, asdict(m.config)], sort_keys=True).encode()).hexdigest()[:12]
@@ -64,6 +70,24 @@ def score_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.select("transaction_id", "split", "is_offer", "target", "prediction", "prediction_customer")
 
 
+def rank_next_offers(spark: SparkSession, source_dir: str, send_at: float = 30.0) -> DataFrame:
+    """Every account with every offer, ranked by the spend predicted to follow if it is sent at ``send_at``.
+
+    The catalogue goes to the tasks as one value, and each account is unfolded where it
+    lies: no pair is shuffled, and the ranks need no further exchange.
+    """
+    features = ["offer_id", "offer_type", "duration", "min_value", "discount_value", *[f"{c}_channel" for c in settings.CHANNELS]]
+    offers = core.prepare_offers(spark, source_dir).select(*features)
+    catalogue = offers.limit(MOST_OFFERS + 1).agg(F.to_json(F.collect_list(F.struct(*features))).alias("offers"), F.count("*").alias("n")).first()
+    if catalogue["n"] > MOST_OFFERS:
+        raise ValueError(f"more than {MOST_OFFERS} offers to choose from")
+    listed = F.from_json(F.lit(catalogue["offers"]), T.ArrayType(offers.schema))
+    pairs = core.prepare_profiles(spark, source_dir).select("*", F.explode(listed).alias("offer")).select("*", "offer.*")
+    scored = stored_model(spark, source_dir, M.full_model()).score(pairs.withColumn("time_since_test_start", F.lit(float(send_at))))
+    best = Window.partitionBy("account_id").orderBy(F.desc("prediction"), "offer_id")
+    return scored.select("account_id", "offer_id", "prediction", F.row_number().over(best).alias("rank"))
+
+
 def residual_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test-split residuals of the full model in twenty equal-width bins."""
     training = core.stored_training_table(spark, source_dir)
@@ -110,16 +134,27 @@ def cross_validate(spark: SparkSession, source_dir: str, **params) -> DataFrame:
 
 
 def tune_model(spark: SparkSession, source_dir: str, n_trials: int = 30, seed: int = 42) -> DataFrame:
-    """Seeded random search by cross-validated RMSE; every trial and the best-so-far history.
+    """Search the boosted trees' parameters; store every trial, for the final fit and later reports."""
+    path = sess.table_path(spark, source_dir, f"trials-{n_trials}-{seed}")
+    tables.write_table(tuning.tune_model(core.stored_training_table(spark, source_dir), n_trials, seed).coalesce(1), path)
+    return tables.read_table(spark, path)
 
-    Each trial is three MLlib fits of up to 500 trees, so the whole search takes hours on one machine.
-    """
-    return tuning.tune_model(core.stored_training_table(spark, source_dir), n_trials=n_trials, seed=seed)
 
+def stored_trials(spark: SparkSession, source_dir: str, n_trials: int = 30, seed: int = 42) -> DataFrame:
+    """The trials of an earlier search; searched first when there are none."""
+    found = tables.read_table_if_present(spark, sess.table_path(spark, source_dir, f"trials-{n_trials}-{seed}"))
+    return found if found is not None else tune_model(spark, source_dir, n_trials, seed)
 
-def fit_tuned_model(spark: SparkSession, source_dir: str, trials: DataFrame) -> M.SpendModel:
-    """Fit the full model with the best trial's parameters applied."""
-    return fit_and_store(spark, source_dir, M.SpendModel(M.FULL_FEATURES, tuning.best_config(trials), "best"))
+
+def fit_tuned_model(spark: SparkSession, source_dir: str, trials: DataFrame | None = None) -> DataFrame:
+    """Fit the spend model with the best trial's parameters; what was used, and its metrics per split."""
+    training = core.stored_training_table(spark, source_dir)
+    trial, config = tuning.best_config(trials if trials is not None else stored_trials(spark, source_dir))
+    metrics = evaluation.regression_metrics(sess.stored(BoostedModel(config).fit(training).score(training)))
+    used = {name: F.lit(getattr(config, name)) for name in tuning.SEARCH_SPACE}
+    return metrics.select(
+        "split", F.lit(trial).alias("trial"), *[value.alias(name) for name, value in used.items()], "rows", "rmse", "r2", "spearman"
+    ).drop("max_leaves", "l1_penalty", "l2_penalty")
 
 
 def shapley_values(spark: SparkSession, source_dir: str) -> DataFrame:

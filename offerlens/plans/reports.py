@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import settings
-from offerlens.operators import audit, cohorts, evaluation
+from offerlens.operators import audit, cohorts, evaluation, history, intervals
+from offerlens.operators.lifecycle import active_period_end
 from offerlens.operators.prepare import flatten_events
 from offerlens.plans import core
 from offerlens.sources import tables
@@ -267,3 +268,43 @@ def cohort_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.cohort_balance(
         core.stored_training_table(spark, source_dir), ["age", "credit_card_limit", "account_age"]
     )
+
+
+# Offers and what customers spend --------------------------------------------
+
+
+def offer_cost_and_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per catalogued offer, the rewards it paid out and what its recipients spent while it was live.
+
+    Several live receipts of one offer are one period, so a purchase counts once per offer.
+    """
+    receipts = core.stored_lifecycle(spark, source_dir)
+    completions = core.events_where(spark, source_dir, F.col("event") == settings.COMPLETED)
+    rewards = completions.select(F.col("transaction_id").alias("comp_transaction_id"), "offer_reward")
+    paid = receipts.join(rewards, "comp_transaction_id", "left").groupBy("offer_id").agg(
+        F.count("*").alias("receipts"), F.sum(F.col("offer_reward").cast("decimal(18,2)")).cast("double").alias("reward_total")
+    )
+    live = receipts.select("account_id", "offer_id", F.col("received_at").alias("lo"), active_period_end().alias("hi"))
+    purchases = cohorts.purchases_of(core.events_where(spark, source_dir, core.purchases()))
+    spent = intervals.spend_in_periods(intervals.merged_periods(live, "account_id", "offer_id"), purchases, "offer_id")
+    offers = core.prepare_offers(spark, source_dir).select("offer_id")
+    return offers.join(paid, "offer_id", "left").join(spent, "offer_id", "left").select(
+        "offer_id",
+        F.coalesce("receipts", F.lit(0)).cast("long").alias("receipts"),
+        F.coalesce("reward_total", F.lit(0.0)).alias("reward_total"),
+        F.coalesce("purchases", F.lit(0)).cast("long").alias("purchases"),
+        F.coalesce("target", F.lit(0.0)).alias("spend_total"),
+    )
+
+
+def history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every receipt, what its account had done before it, as model features that never look ahead."""
+    purchases = cohorts.purchases_of(core.events_where(spark, source_dir, core.purchases()))
+    return history.history_features(core.stored_lifecycle(spark, source_dir), purchases)
+
+
+def offer_spend_lift(spark: SparkSession, source_dir: str, exclude_accounts: tuple[str, ...] = ()) -> DataFrame:
+    """Per send day and offer, how much more its recipients spent than customers sent nothing that day."""
+    compared = F.col("account_id").isNotNull() & ~F.coalesce(F.col("account_id").isin(*exclude_accounts), F.lit(False))
+    received = core.events_where(spark, source_dir, receipts() & compared)
+    return history.offer_spend_lift(received, cohorts.purchases_of(core.events_where(spark, source_dir, core.purchases() & compared)))

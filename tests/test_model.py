@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerlens.operators import explain, tuning
+from offerlens.operators import boosting, explain, tuning
 from offerlens.operators import model as M
 from offerlens.operators.evaluation import regression_metrics
 
@@ -96,19 +96,82 @@ def test_cross_validation_rows(planted):
     assert abs(cv["mean"].rmse - sum(cv[f].rmse for f in "012") / 3) < 1e-9
 
 
-def test_tuner_history(planted):
-    space = dict(tuning.SEARCH_SPACE, n_trees=(2, 4), max_depth=(2, 3))
-    trials = tuning.tune_model(planted, n_trials=3, space=space).orderBy("trial").collect()
+def test_trials_and_their_history(planted):
+    trials = tuning.tune_model(planted, n_trials=3).orderBy("trial").collect()
     best = min(trials, key=lambda r: (r.cv_rmse, r.trial))
     assert [r.is_best for r in trials].count(True) == 1 and best.is_best
-    running = math.inf
-    for r in trials:
-        running = min(running, r.cv_rmse)
-        assert r.best_so_far == running
-        assert 2 <= r.n_trees <= 4 and 0.005 <= r.learning_rate <= 0.2 and 0.5 <= r.subsample <= 1
-    again = tuning.tune_model(planted, n_trials=3, space=space).orderBy("trial").collect()
-    assert [r.n_trees for r in again] == [r.n_trees for r in trials]
-    assert tuning.best_config(tuning.tune_model(planted, n_trials=3, space=space)).n_trees == best.n_trees
+    assert [r.best_so_far for r in trials] == [min(r.cv_rmse for r in trials[: i + 1]) for i in range(3)]
+    assert all(low <= r[name] <= high for r in trials for name, (low, high) in tuning.SEARCH_SPACE.items())
+    again = tuning.tune_model(planted.repartition(7), n_trials=3)
+    assert [tuple(r) for r in again.orderBy("trial").collect()] == [tuple(r) for r in trials]
+    trial, config = tuning.best_config(again)
+    assert trial == best.trial and all(getattr(config, name) == best[name] for name in tuning.SEARCH_SPACE)
+
+
+def test_the_search_beats_random_draws():
+    """On a planted optimum, with as many trials."""
+    wanted = {"n_trees": 0.3, "learning_rate": 0.8, "max_depth": 0.2, "l2_penalty": 0.6}
+    miss = lambda config: sum((tuning._unit(name, getattr(config, name)) - place) ** 2 for name, place in wanted.items())
+    score = lambda configs: [miss(config) for config in configs]
+    found, drawn = [], []
+    for seed in range(20):
+        found.append(min(tuning.search(score, 40, seed)[1]))
+        draw = np.random.default_rng(seed)
+        drawn.append(min(score(tuning.suggest([], [], 40, draw, seed))))
+    assert np.mean(found) < 0.6 * np.mean(drawn)
+    assert tuning.search(score, 12, 3) == tuning.search(score, 12, 3)
+
+
+def boosted(**params):
+    """A tree on made-up rows with a step in the first feature and a slope in the second."""
+    draw = np.random.default_rng(2)
+    bins = draw.integers(0, 30, (400, 3)).astype(np.int8)
+    target = 40.0 * (bins[:, 0] > 12) + bins[:, 1] + draw.normal(0, 0.1, 400)
+    everything = np.ones(400, dtype=bool)
+    return bins, target, boosting.boost(bins, target, everything, boosting.BoostConfig(**{"n_trees": 1, "learning_rate": 1.0, "min_rows_per_leaf": 7, "max_depth": 12} | params))
+
+
+def test_parameters_change_the_fitted_trees():
+    bins, target, (base, (tree,), predicted) = boosted(max_leaves=6)
+    leaves = lambda tree: int((tree.feature < 0).sum())
+    assert leaves(tree) == 6 and tree.feature[0] == 0 and tree.split[0] == 12  # the best split comes first
+    assert np.allclose(base + tree.predict(bins), predicted)
+    for value in np.unique(predicted):
+        rows = predicted == value
+        assert rows.sum() >= 7 and value == pytest.approx(target[rows].mean())
+    assert leaves(boosted(max_leaves=6, max_depth=2)[2][1][0]) == 4
+    assert leaves(boosted(max_leaves=200, min_rows_per_leaf=100)[2][1][0]) <= 4
+
+    bins, target, (base, (tree,), predicted) = boosted(max_leaves=6, l1_penalty=30.0, l2_penalty=5.0)
+    for value in np.unique(predicted):
+        rows = predicted == value
+        total = (target[rows] - base).sum()
+        assert value - base == pytest.approx(np.sign(total) * max(abs(total) - 30, 0) / (rows.sum() + 5))
+
+
+def test_best_first_growth_takes_the_largest_gain_of_all_open_leaves():
+    """A tree with one leaf more is the same tree with one more split, and errors only fall."""
+    errors = []
+    for leaves in range(2, 12):
+        _, target, (_, _, predicted) = boosted(max_leaves=leaves)
+        errors.append(((target - predicted) ** 2).sum())
+    gains = -np.diff(errors)
+    assert (gains > 0).all()
+
+
+def test_boosters_of_several_tasks_agree_with_one(planted):
+    config = boosting.BoostConfig(n_trees=40, learning_rate=0.2, min_rows_per_leaf=5)
+    with pytest.raises(ValueError, match="not fitted"):
+        boosting.BoostedModel(config).score(planted)
+    for rows_per_task, boosters in ((1000, 1), (150, 3)):
+        model = boosting.BoostedModel(config).fit(planted, rows_per_task=rows_per_task)
+        assert len(model.boosters) == boosters
+        scored = model.score(planted)
+        assert scored.count() == planted.count() and "bins" not in scored.columns
+        assert {r.split: r.r2 for r in regression_metrics(scored).collect()}["test"] > 0.8
+    binned = boosting.Binner(planted).apply(tuning.assign_folds(planted, 3))
+    one, many = (boosting.cross_validated_rmse(binned, [config, boosting.BoostConfig(n_trees=1)], 3, size) for size in (1000, 200))
+    assert one[0] < one[1] and many[0] < many[1] and one[0] == pytest.approx(many[0], rel=0.6)
 
 
 def brute_force_shapley(trees, x):
