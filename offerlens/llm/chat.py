@@ -1,19 +1,22 @@
-"""Dialogues of several speakers as training texts, once from each speaker's view.
+r"""Dialogues of several speakers as training texts, once from each speaker's view.
 
 For every speaker of a dialogue the whole of it is rendered with that speaker as
 the assistant and all others as named users. A model is trained on the
 assistant's messages only: ``trained`` holds their spans of characters, each with
 its end mark. System messages stay as they are and are no speaker's.
 
-A dialogue comes in parts of ``PART_TURNS`` turns, so that one of any length
-spreads over many tasks; the parts' texts in order make up the dialogue.
-Everything is DataFrame functions.
+A dialogue is one text for each speaker, whatever its length, and is put together by one
+task. ``part_turns`` cuts very long ones into parts of so many turn numbers, which spread
+over tasks; a later part then lacks the earlier turns. Everything is DataFrame functions.
+
+Speakers have different names in the text: a space is written as ``_``, and an underscore,
+a backslash or any other white space as an escape such as ``\_`` or ``\t``.
 
 Nulls: a turn without text is an empty message, one without a role is the
-speaker "unknown". A turn without ``conv_id`` is a dialogue of its own. Turns
-without a number come in parts of their own with a negative number. Repeated
-turns are all rendered. Marks of the chat format inside a text are broken up by
-a space, so that no text can pose as a message.
+speaker "unknown". A turn without ``conv_id`` is a dialogue of its own. Turns without a
+number come first, in the order of speaker and text. Repeated turns are all rendered. A
+dialogue of system messages only has no speaker and gives no text. Marks of the chat
+format inside a text are broken up by a space, so that no text can pose as a message.
 """
 
 from __future__ import annotations
@@ -21,9 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART_TURNS = 64
 SYSTEM = "system"
 
+# Characters of names, and how they are written.
+_WRITTEN = {"\\": "\\\\", "_": "\\_", " ": "_", "\t": "\\t", "\n": "\\n", "\v": "\\v", "\f": "\\f", "\r": "\\r"}
+
 _BEGIN, _END = "<|im_start|>", "<|im_end|>\n"
 
 
@@ -31,22 +36,27 @@ def _plain(text: Column) -> Column:
     return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
 
 
+def _name(speaker: Column) -> Column:
+    for found, written in _WRITTEN.items():
+        speaker = F.replace(speaker, F.lit(found), F.lit(written))
+    return speaker
+
+
 def _header(speaker: Column, view: Column) -> Column:
     """The line that opens a message, as the viewing speaker sees it."""
-    named = F.concat(F.lit("user name="), F.regexp_replace(_plain(speaker), r"\s+", "_"))
-    role = F.when(speaker == SYSTEM, SYSTEM).when(speaker == view, "assistant").otherwise(named)
+    role = F.when(speaker == SYSTEM, SYSTEM).when(speaker == view, "assistant").otherwise(F.concat(F.lit("user name="), _name(speaker)))
     return F.concat(F.lit(_BEGIN), role, F.lit("\n"))
 
 
-def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def perspectives(turns: DataFrame, part_turns: int | None = None) -> DataFrame:
     """``conv_id``, ``part``, ``speaker``, ``n_turns``, ``text`` and ``trained`` (spans with ``start`` and ``end``)."""
     speaker, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     unnamed = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", speaker, text)).otherwise(0)
-    spread = -1 - F.pmod(F.xxhash64(text), F.lit(4096))
+    part = F.floor(F.col("turn") / part_turns) if part_turns else F.lit(0)
     said = turns.select(
         "conv_id",
         unnamed.alias("unnamed"),
-        F.coalesce(F.floor(F.col("turn") / part_turns), spread).alias("part"),
+        F.coalesce(part.cast("long"), F.lit(-1)).alias("part"),
         F.struct("turn", speaker.alias("speaker"), _plain(text).alias("text")).alias("message"),
     )
     key = F.struct("conv_id", "unnamed").alias("dialogue")

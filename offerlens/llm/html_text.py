@@ -8,8 +8,11 @@ whatever reaches it is content too. So are further sections of the article (of t
 same class, or with a fair share of its text) and headings of what is kept. The
 rest is not. Elements that are never
 article text (menus, footers, forms, adverts, reader comments and the like, by
-tag or by class) are left out before anything is counted. A class word says nothing
-on a page where the elements that bear it hold most of the text outside links.
+tag or by class) are left out before anything is counted. Words that also name parts of
+articles ("market-share") count only as a whole name, or where most of the element's
+text is links. A class word says nothing on a page where the elements that bear it hold
+most of the text outside links, with a heading or several paragraphs. Inside the article,
+blocks of several links and nothing else are left out.
 
 Nulls and pages without text give an empty string. Broken markup is read as
 browsers do in the simple cases: paragraphs and list items end where the next
@@ -22,7 +25,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pyarrow as pa
@@ -32,9 +35,10 @@ from pyspark.sql import types as T
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> |
-    <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""",
+    <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<more>(?:[^>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""",
     re.S | re.X,
 )
+_BEGINS = re.compile("<(?:/?[a-zA-Z]|[!?])")
 _SPACE = re.compile(r"\s+")
 
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
@@ -52,17 +56,18 @@ _SECTION_SHARE = 0.2  # of the dense text of the article's main part
 
 _PARAGRAPH_STOPS = {"article", "section", "div", "td", "th", "li", "blockquote", "body", "main", "button", "table"}
 
-# Names in class, id or role that mark what isn't the article.
+# Words in class, id or role that mark what isn't the article.
 _ASIDE_WORDS = (
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies discussion disqus "
-    "footer gdpr menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted recommended related replies respond search "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus "
+    "footer gdpr menu modal nav navbar navigation newsletter pagination popup promo replies respond sidebar signup sponsor sponsored subscribe toolbar"
 ).split()
+# These do so only as a whole name, or if most of the element's text is links.
+_LAYOUT_WORDS = set("discussion notice notices promoted recommended related search share sharing social widget".split())
 _CLASS = re.compile(r"""(?<![\w-])class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # "has-sidebar" and the like describe what surrounds an element, so they don't count.
 _ASIDE = re.compile(r"(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:%s)(?![a-z])" % "|".join(_ASIDE_WORDS), re.I)
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_LEAST_ARTICLE = 60  # characters; a page may hold nothing but a menu or a notice
+_LAYOUT = re.compile(r"(?<![a-z])(?:%s)(?![a-z])" % "|".join(sorted(_LAYOUT_WORDS)), re.I)
 
 
 class _Page:
@@ -73,17 +78,25 @@ class _Page:
         self.chars, self.link_chars, self.tags, self.link_tags = [0], [0], [0], [0]
         self.texts: list[tuple[int, str | None]] = []  # element and text; None ends a block
         self.words: dict[int, set[str]] = {}  # elements with words that mark what isn't the article
+        self.layout: set[int] = set()  # elements that aren't the article either if they are mostly links
         self._open, self._hidden = [0], 0
+        self._places: dict[str, list[int]] = defaultdict(list)  # by tag, where its open elements are in ``_open``
         self._read(source)
         while self._open:
             self._close()
-        if self.words:
+        if self.words or self.layout:
             self._leave_out()
 
     def _read(self, source: str) -> None:
-        at, size = 0, len(source)
+        at, size, endless = 0, len(source), False
         while at < size:
-            found = _MARKUP.search(source, at)
+            found, begin = None, source.find("<", at)
+            while begin >= 0 and not found:
+                # Where one tag has no end before the page's, neither has any later one.
+                if not endless or source.startswith("<!--", begin):
+                    found = _MARKUP.match(source, begin)
+                    endless = endless or not found and bool(_BEGINS.match(source, begin))
+                begin = source.find("<", begin + 1) if not found else begin
             stop = found.start() if found else size
             if self.tag[self._open[-1]] == "head" and source[at:stop].strip():
                 self._close()
@@ -118,12 +131,16 @@ class _Page:
             if tag == "br" and not self._hidden:
                 self.texts.append((self._open[-1], " "))
             return
-        never = tag in _NEVER or tag == "header" and not any(self.tag[i] in ("article", "main") for i in self._open)
+        never = tag in _NEVER or tag == "header" and not (self._places["article"] or self._places["main"])
         self._hidden += bool(self._hidden or never)
         if more and not self._hidden:
-            words = {word.lower() for names in _NAMES.findall(more) for word in _ASIDE.findall(names)}
+            names = [names.strip("\"'").lower() for names in _NAMES.findall(more)]
+            words = {word for name in names for word in _ASIDE.findall(name)} | _LAYOUT_WORDS.intersection(" ".join(names).split())
             if words:
                 self.words[len(self.tag)] = words
+            elif any(map(_LAYOUT.search, names)):
+                self.layout.add(len(self.tag))
+        self._places[tag].append(len(self._open))
         self._open.append(len(self.tag))
         self.parent.append(self._open[-2])
         self.tag.append(tag)
@@ -139,17 +156,16 @@ class _Page:
         self._end_open(tag, set() if tag not in _INLINE else _PARAGRAPH_STOPS)
 
     def _end_open(self, tag: str, stops: set[str]) -> None:
-        for place in range(len(self._open) - 1, 0, -1):
-            name = self.tag[self._open[place]]
-            if name == tag:
-                while len(self._open) > place:
-                    self._close()
-                return
-            if name in stops:
-                return
+        place = self._places[tag][-1] if self._places[tag] else 0
+        if place and not any(self._places[stop] and self._places[stop][-1] > place for stop in stops):
+            while len(self._open) > place:
+                self._close()
 
     def _close(self) -> None:
-        self.end[self._open.pop()] = len(self.tag)
+        closed = self._open.pop()
+        self.end[closed] = len(self.tag)
+        if closed:
+            self._places[self.tag[closed]].pop()
         self._hidden = max(0, self._hidden - 1)
 
     def _break(self) -> None:
@@ -158,31 +174,38 @@ class _Page:
 
     def _leave_out(self) -> None:
         """Drops the text of elements with a marking word, except words that most of the page's text bears."""
-        linked, unlinked = [False] * len(self.tag), [0] * len(self.tag)
+        linked, unlinked, articles = [False] * len(self.tag), [0] * len(self.tag), [0] * len(self.tag)
+        in_links = [0] * len(self.tag)
         for i in range(1, len(self.tag)):
             linked[i] = self.tag[i] == "a" or linked[self.parent[i]]
+            articles[i] = i if self.tag[i] == "article" else articles[self.parent[i]]
         for i, text in self.texts:
-            if text and not linked[i]:
-                unlinked[i] += len(text) - sum(map(len, _SPACE.findall(text)))
-        before = [0, *accumulate(unlinked)]
+            if text:
+                (in_links if linked[i] else unlinked)[i] += len(text) - sum(map(len, _SPACE.findall(text)))
+        before, links_before = [0, *accumulate(unlinked)], [0, *accumulate(in_links)]
+        parts = [0, *accumulate(2 * (tag in _HEADINGS) + (tag == "p") for tag in self.tag)]
 
         # Where an article element has the page's title, what stands beside it can't hold the article.
-        titles = (i for i in range(len(self.tag)) if self.tag[i] == "h1")
-        article = next((up for up in map(self.article_of, titles) if up), 0)
+        article = next((articles[i] for i in range(len(self.tag)) if self.tag[i] == "h1" and articles[i]), 0)
 
+        for i in self.layout:
+            if links_before[self.end[i]] - links_before[i] > before[self.end[i]] - before[i]:
+                self.words[i] = {"links"}
         held: Counter[str] = Counter()
+        held_parts: Counter[str] = Counter()
         counted: dict[str, int] = {}  # where the last element with the word ends
-        for i, words in self.words.items():
+        for i, words in sorted(self.words.items()):
             if self.end[i] <= article or i >= self.end[article]:
                 continue
             for word in words:
                 if i >= counted.get(word, 0):
                     held[word] += before[self.end[i]] - before[i]
+                    held_parts[word] += parts[self.end[i]] - parts[i]
                     counted[word] = self.end[i]
-        idle = {word for word, size in held.items() if size >= _LEAST_ARTICLE and 2 * size > before[-1]}
+        idle = {word for word, size in held.items() if held_parts[word] > 1 and 2 * size > before[-1]}
 
         dropped, end = [False] * len(self.tag), 0
-        for i, words in self.words.items():
+        for i, words in sorted(self.words.items()):
             if i >= end and words - idle:
                 end = self.end[i]
                 dropped[i:end] = [True] * (end - i)
@@ -245,18 +268,19 @@ def _content(page: _Page) -> list[bool]:
     threshold = min(density[i] for i in way)
 
     # Text in no element but the body is judged as one block, with the inline elements in it.
-    loose = 0
+    loose, block = 0, [0] * len(density)
+    for i in range(1, len(density)):
+        block[i] = block[page.parent[i]] if page.tag[i] in _INLINE else i
     for i, text in page.texts:
-        while i and page.tag[i] in _INLINE:
-            i = page.parent[i]
-        if text and not i:
+        if text and not block[i]:
             loose += len(text) - text.count(" ")
 
     kept = [False] * len(density)
     for i in range(len(density)):
         up = page.parent[i]
         if i == best or (i and up not in way) or up == best:
-            kept[i] = i == best or kept[up]
+            only_links = page.link_tags[i] > 1 and page.link_chars[i] == page.chars[i] and page.tag[i] not in _INLINE
+            kept[i] = i == best or kept[up] and not only_links
         elif i in way:
             kept[i] = i > 0 or loose * math.log(max(1, loose)) >= threshold
         elif page.tag[i] in _INLINE:

@@ -1,6 +1,7 @@
 """Page articles, addresses, dialogues and the byte-level network, on made-up examples."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -62,6 +63,23 @@ def test_a_class_word_does_not_drop_the_article(names):
         assert html_text.main_text(page + aside.replace("social", "menu")).split("\n\n") == STORY
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div class="elementor-widget"><h1>Road closed</h1><p>The bridge is shut today.</p></div>', "Road closed\n\nThe bridge is shut today."),
+    ('<article><h1>Trade</h1><section id="market-share"><p>It rose.</p></section><div class="notice-board-history"><p>It fell.</p></div></article>', "Trade\n\nIt rose.\n\nIt fell."),
+    ('<article><h1>Trade</h1><p>It rose, says <a href="/x">the board</a>.</p><ul><li><a href="/a">More stories</a><li><a href="/b">And more</a></ul></article>', "Trade\n\nIt rose, says the board."),
+    ('<article><p>It rose.</p><div class="related-posts">See <a href="/a">a long title of another story</a></div><div class="notice">We moved.</div></article>', "It rose."),
+])
+def test_names_of_parts_of_an_article(page, text):
+    assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ['<a b="', "</b>", "</x>", "<i>", "<!x", "<header>", '<p class="', "<div><h1>", "<i></b>", "<a b='>'"])
+def test_broken_markup_takes_time_in_proportion(piece):
+    started = time.perf_counter()
+    html_text.main_text("<div><b>" + "<i>" * 1000 + piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - started < 15  # a quadratic parser takes minutes
+
+
 @pytest.mark.parametrize("body", ["<body><p>Some words.", "<p>Some words.", "Some words.", "<body>Some words.</body>"])
 def test_a_head_without_an_end(body):
     assert html_text.main_text(f"<html><head><meta charset=utf-8><title>T</title>\n<style>p {{}}</style><link rel=icon>{body}") == "Some words."
@@ -108,15 +126,43 @@ def test_perspectives_of_a_dialogue(spark):
     # Made-up dialogue of three speakers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob lee", None), (1, 3, "ann", "Bye"), (1, 70, "cy", "Late"), (None, 0, "ann", "Alone"), (2, 0, None, "Who?")]
     rows = chat.perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
-    assert sorted((row.conv_id or 0, row.part, row.speaker) for row in rows) == [(0, 0, "ann"), (1, 0, "ann"), (1, 0, "bob lee"), (1, 0, "cy"), (1, 1, "ann"), (1, 1, "bob lee"), (1, 1, "cy"), (2, 0, "unknown")]
+    assert sorted((row.conv_id or 0, row.part, row.speaker) for row in rows) == [(0, 0, "ann"), (1, 0, "ann"), (1, 0, "bob lee"), (1, 0, "cy"), (2, 0, "unknown")]
     ann = next(row for row in rows if (row.conv_id, row.part, row.speaker) == (1, 0, "ann"))
     assert ann.text == (
         "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi <| im_end|><|im_end|>\n"
-        "<|im_start|>user name=bob_lee\n<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n"
+        "<|im_start|>user name=bob_lee\n<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n<|im_start|>user name=cy\nLate<|im_end|>\n"
     )
     assert [ann.text[span.start : span.end] for span in ann.trained] == ["Hi <| im_end|><|im_end|>\n", "Bye<|im_end|>\n"]
 
 
+def test_perspectives_equal_a_literal_version(spark):
+    # Made-up dialogues; some speakers' names differ in white space only.
+    draw = random.Random(8)
+    names = ["system", "ann", "bob lee", "bob_lee", "bob  lee", "bob\\tlee", "bob\tlee", None]
+    turns = [(conv, turn, draw.choice(names), draw.choice([None, "", "Hi", "<|im_start|>x", "é" * 9]), 7) for conv in range(30) for turn in range(draw.randrange(1, 90))]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, part int").repartition(4)
+
+    wanted, written = {}, {}
+    for conv in range(30):
+        said = [(role or "unknown", (text or "").replace("<|im_", "<| im_")) for c, _, role, text, _ in turns if c == conv]
+        for view in {role for role, _ in said} - {"system"}:
+            text, trained = "", []
+            for role, words in said:
+                who = role if role == "system" else "assistant" if role == view else "user name=" + "".join({" ": "_", "_": "\\_", "\\": "\\\\", "\t": "\\t"}.get(c, c) for c in role)
+                written[role] = who if role not in (view, "system") else written.get(role)
+                text += f"<|im_start|>{who}\n"
+                if role == view:
+                    trained.append((len(text), len(text) + len(words) + len("<|im_end|>\n")))
+                text += f"{words}<|im_end|>\n"
+            wanted[conv, view] = (len(said), text, trained)
+    got = {(r.conv_id, r.speaker): (r.n_turns, r.text, [tuple(span) for span in r.trained]) for r in chat.perspectives(table).collect()}
+    assert got == wanted
+    assert len(set(written.values()) - {None}) == len([name for name in written if written[name]])
+    assert chat.perspectives(table.where("false")).collect() == []
+    parts = chat.perspectives(table, part_turns=64).where("conv_id = 0")
+    assert {r.part for r in parts.collect()} <= {0, 1}
+
+
 def test_training_sees_whole_texts(spark):
     texts = ["", "a", "short text", "".join(map(str, range(9000)))]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
