@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerlens import settings
 from offerlens.operators.intervals import overlap_counts
 from offerlens.operators.matching import claim_on_timeline
+from offerlens.session import stored
 
 LIFECYCLE_COLUMNS = [
     "account_id",
@@ -71,6 +72,7 @@ def build_offer_lifecycle(events: DataFrame, offers: DataFrame) -> DataFrame:
         "comp_transaction_id",
         F.col("comp_at").alias("completed_at"),
     )
-    periods = claims.withColumn("start", F.col("received_at")).withColumn("end", active_period_end())
+    # Both branches of the sweep read the claims, so they are made once.
+    periods = stored(claims).withColumn("start", F.col("received_at")).withColumn("end", active_period_end())
     carried = [c for c in LIFECYCLE_COLUMNS if c not in ("account_id", "transaction_id", "n_overlapping_offers")]
     return overlap_counts(periods, carry=carried).select(*LIFECYCLE_COLUMNS)

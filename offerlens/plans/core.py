@@ -237,16 +237,28 @@ def expiry_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return intervals.expiry_events(prepare_events(spark, source_dir), prepare_offers(spark, source_dir))
 
 
+def _offer_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts and expiries, and each day on which an account had any event.
+
+    Only receipts are counted, so only they must be free of repeated deliveries.
+    """
+    received = events_where(spark, source_dir, F.col("event") == settings.RECEIVED)
+    counted = intervals.expiry_events(received, prepare_offers(spark, source_dir)).select("account_id", "event", "time_since_test_start")
+    day = F.floor("time_since_test_start").cast("double").alias("time_since_test_start")
+    days = tables.read_offer_events(spark, source_dir).select("account_id", day).distinct()
+    return counted.unionByName(days, allowMissingColumns=True)
+
+
 def daily_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account and day: receipts, expiries and running live offers, idle days filled."""
     profile_ids = tables.read_account_profiles(spark, source_dir).select(F.col("id").alias("account_id")).distinct()
-    return intervals.daily_spine(expiry_events(spark, source_dir), profile_ids)
+    return intervals.daily_spine(_offer_days(spark, source_dir), profile_ids)
 
 
 def peak_concurrency(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many accounts reached each peak number of simultaneously live offers."""
     profile_ids = tables.read_account_profiles(spark, source_dir).select(F.col("id").alias("account_id"))
-    peaks = intervals.peak_live_offers(expiry_events(spark, source_dir), profile_ids)
+    peaks = intervals.peak_live_offers(_offer_days(spark, source_dir), profile_ids)
     return peaks.groupBy("max_n_offers").agg(F.count(F.lit(1)).alias("accounts"))
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 
 from offerlens import session as sess
 from offerlens import settings
+from offerlens.functions.columns import account_split
 from offerlens.operators import evaluation, explain, tuning
 from offerlens.operators import model as M
-from offerlens.operators.boosting import BoostedModel
-from offerlens.plans import core
+from offerlens.operators.boosting import BoostConfig, BoostedModel
+from offerlens.plans import core, reports
 from offerlens.sources import tables
 
 # A catalogue of at most this many offers is ranked for each account.
@@ -157,6 +158,33 @@ def fit_tuned_model(spark: SparkSession, source_dir: str, trials: DataFrame | No
     ).drop("max_leaves", "l1_penalty", "l2_penalty")
 
 
+def parameter_importance(spark: SparkSession, source_dir: str, trials: DataFrame | None = None) -> DataFrame:
+    """The searched parameters, ranked by how much each alone moves the cross-validated error."""
+    return tuning.parameter_importance(trials if trials is not None else stored_trials(spark, source_dir))
+
+
+COMPLETION_MODEL = BoostConfig(n_trees=150, learning_rate=0.05, max_leaves=31, max_depth=6, min_rows_per_leaf=20, l2_penalty=1.0)
+HISTORY = ["earlier_purchases", "earlier_spend", "days_since_purchase", "earlier_receipts", "earlier_views", "earlier_completions"]
+
+
+def predict_completions(spark: SparkSession, source_dir: str, config: BoostConfig = COMPLETION_MODEL) -> DataFrame:
+    """For every offer sent that could be completed in time, how likely that was when it was received.
+
+    The squared-error trees estimate the share of completions among like receipts. Their
+    errors on both splits are stored beside the model's other tables.
+    """
+    outcome = core.stored_lifecycle(spark, source_dir).where(F.col("ended_at") <= settings.TEST_DAYS)
+    known = reports.history_features(spark, source_dir).join(outcome.select("transaction_id", F.col("completed_at").isNotNull().alias("completed")), "transaction_id")
+    rows = known.withColumnRenamed("received_at", "time_since_test_start").join(core.prepare_offers(spark, source_dir), "offer_id").where("offer_type <> 'informational'")
+    rows = rows.join(core.prepare_profiles(spark, source_dir), "account_id", "left").withColumn("split", account_split("account_id"))
+    features = [*M.FULL_FEATURES, *HISTORY]
+    rows = sess.stored(rows.select("transaction_id", "account_id", "offer_id", "split", "completed", F.col("completed").cast("double").alias("target"), *features))
+    scored = BoostedModel(config, features).fit(rows).score(rows)
+    scored = sess.stored(scored.withColumn("prediction", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))))
+    tables.write_table(evaluation.regression_errors(scored), sess.table_path(spark, source_dir, "completion-errors"))
+    return scored.select("transaction_id", "account_id", "offer_id", "split", "completed", F.col("prediction").alias("probability"))
+
+
 def shapley_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-feature tree Shapley contributions of the full model for every train row."""
     training = core.stored_training_table(spark, source_dir)
