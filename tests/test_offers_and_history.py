@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlens import settings
+from offerlens.operators import tuning
 from offerlens.plans import core, modeling, reports
 from offerlens.sources import schemas, tables
 
@@ -172,3 +173,70 @@ def test_exports_in_another_order_and_other_files_give_the_same_rows(spark, fold
     plain = lambda rows: sorted(map(str, rows.drop("transaction_id", "logged_at").where(~F.col("event").endswith(" ")).collect()))
     assert plain(loaded) == plain(core.prepare_events(spark, folder))
     assert [r.account_id for r in loaded.where(F.col("event").endswith(" ")).collect()] == [" Zoë \t"] * 3
+
+
+def test_training_rows_of_a_hand_worked_campaign(spark):
+    offers = spark.createDataFrame([("o1", "bogo", 5.0, 10, 3, 1, 0, 1, 0)], "offer_id string, offer_type string, duration double, min_value long, discount_value long, web_channel int, mobile_channel int, email_channel int, social_channel int")
+    profiles = spark.createDataFrame([("a", 40, 1000.0, "F", 365), ("b", None, None, None, None)], "account_id string, age long, credit_card_limit double, gender string, account_age int")
+    kind = {"R": settings.RECEIVED, "V": settings.VIEWED, "P": settings.PURCHASE}
+    log = [
+        (1, "a", "R", 0.0, "o1", None), (2, "a", "V", 1.0, "o1", None),  # expires on day 5, followed by quiet days
+        (3, "a", "P", 4.9, None, 50.0), (4, "a", "P", 5.0, None, 10.0), (5, "a", "P", 9.0, None, 2.5), (6, "a", "P", 9.1, None, 99.0),
+        (7, "b", "P", 0.5, None, None),  # a purchase without an amount: the target is unknown
+        (8, "c", "P", 2.0, None, 3.0), (9, "c", "P", 4.5, None, 7.0),  # two early events, both counted from day 0
+        (10, "d", "R", 6.0, "o1", None), (11, "d", "P", 7.0, None, 1.0),  # never viewed
+    ]
+    events = spark.createDataFrame([(i, a, kind[k], t, o, amount, None, None) for i, a, k, t, o, amount in log], schemas.PREPARED_EVENTS)
+    got = {r.transaction_id: r for r in core.training_rows(events, profiles, offers).collect()}
+    offer, none = (3, 5.0, 10, "bogo", 1, 0, 1, 0), (None,) * 8
+    split = {a: "train" if abs(math.fmod(h, 100)) < 70 else "test" for a, h in spark.createDataFrame([(a,) for a in "abc"], "a string").select("a", F.hash("a")).collect()}
+    assert {i: tuple(r) for i, r in got.items()} == {
+        1: ("o1", "a", 1, True, 5.0, 12.5, 0.0, 40, 1000.0, "F", 365, *offer, split["a"]),
+        7: (None, "b", 7, False, 0.0, None, 0.5, None, None, None, None, *none, split["b"]),
+        8: (None, "c", 8, False, 0.0, 3.0, 2.0, None, None, None, None, *none, split["c"]),
+        9: (None, "c", 9, False, 0.0, 3.0, 4.5, None, None, None, None, *none, split["c"]),
+    }
+
+
+def test_scores_and_comparison_agree(spark, folder):
+    compared = {(r.model, r.split): r for r in modeling.compare_feature_sets(spark, folder, n_trees=3).collect()}
+    assert compared.keys() == {(model, split) for model in ("customer", "baseline", "tuned") for split in ("train", "test")}
+    scored = modeling.score_rows(spark, folder).collect()
+    assert len(scored) == core.stored_training_table(spark, folder).count()
+    for (model, split), r in compared.items():
+        own = [row for row in scored if row.split == split]
+        column = {"baseline": "prediction", "customer": "prediction_customer"}.get(model)
+        assert r.rows == len(own)
+        if column:
+            pairs = [(row.target, row[column]) for row in own if row.target is not None]
+            errors, about = sum((t - p) ** 2 for t, p in pairs), mean(t for t, _ in pairs)
+            assert r.rmse == pytest.approx(math.sqrt(errors / len(pairs)))
+            assert r.r2 == pytest.approx(1 - errors / sum((t - about) ** 2 for t, _ in pairs))
+
+
+def test_completions_are_predicted_from_the_train_split(spark, folder, receipts):
+    rows = modeling.predict_completions(spark, folder).collect()
+    wanted = {r.transaction_id: r.completed_at is not None for r in receipts if r.offer_id in ("o1", "o2") and r.ended_at <= 30}
+    assert {r.transaction_id: r.completed for r in rows} == wanted
+    assert all(0 <= r.probability <= 1 for r in rows)
+    train = [r for r in rows if r.split == "train"]
+    share = mean(r.completed for r in train)
+    assert mean((r.completed - r.probability) ** 2 for r in train) <= mean((r.completed - share) ** 2 for r in train)
+
+
+def test_the_parameter_that_decides_ranks_first(spark):
+    draw = random.Random(6)
+    low, high = tuning.SEARCH_SPACE["max_depth"]
+    rows = []
+    for trial in range(60):
+        values = [draw.uniform(*span) for span in tuning.SEARCH_SPACE.values()]
+        values = [round(v) if isinstance(span[0], int) else v for v, span in zip(values, tuning.SEARCH_SPACE.values())]
+        rows.append([trial, *map(float, values)])
+        rows[-1][1 + list(tuning.SEARCH_SPACE).index("subsample")] = 0.7  # the same in all trials
+        rows[-1].append(50 + (rows[-1][1 + list(tuning.SEARCH_SPACE).index("max_depth")] - low) / (high - low))
+    schema = "trial long, " + ", ".join(f"{name} double" for name in tuning.SEARCH_SPACE) + ", cv_rmse double"
+    found = {r.parameter: r for r in tuning.parameter_importance(spark.createDataFrame(rows, schema)).collect()}
+    assert found["max_depth"]["rank"] == 1 and found["subsample"].importance == 0
+    assert sum(r.importance for r in found.values()) == pytest.approx(1) and sorted(r["rank"] for r in found.values()) == list(range(1, 10))
+    same = tuning.parameter_importance(spark.createDataFrame([[*row[:-1], 5.0] for row in rows], schema)).collect()
+    assert {r.importance for r in same} == {0.0}
