@@ -281,8 +281,10 @@ def offer_cost_and_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     receipts = core.stored_lifecycle(spark, source_dir)
     completions = core.events_where(spark, source_dir, F.col("event") == settings.COMPLETED)
     rewards = completions.select(F.col("transaction_id").alias("comp_transaction_id"), "offer_reward")
-    paid = receipts.join(rewards, "comp_transaction_id", "left").groupBy("offer_id").agg(
-        F.count("*").alias("receipts"), F.sum(F.col("offer_reward").cast("decimal(18,2)")).cast("double").alias("reward_total")
+    # Most receipts claimed nothing; only the others go through the join.
+    claimed = receipts.where("comp_transaction_id is not null").join(rewards, "comp_transaction_id").groupBy("offer_id")
+    paid = receipts.groupBy("offer_id").agg(F.count("*").alias("receipts")).join(
+        claimed.agg(F.sum(F.col("offer_reward").cast("decimal(18,2)")).cast("double").alias("reward_total")), "offer_id", "left"
     )
     live = receipts.select("account_id", "offer_id", F.col("received_at").alias("lo"), active_period_end().alias("hi"))
     purchases = cohorts.purchases_of(core.events_where(spark, source_dir, core.purchases()))
