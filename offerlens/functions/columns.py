@@ -39,7 +39,8 @@ def days_before(reference_date: str, date: Column | str) -> Column:
 def account_split(account_id: Column | str, train_share: int = settings.TRAIN_SHARE) -> Column:
     """'train' for about ``train_share`` percent of accounts, 'test' for the rest.
 
-    Spark's ``hash`` is Murmur3 x86_32 with seed 42 over the UTF-8 bytes. The
+    Spark's ``hash`` equals Murmur3 x86_32 with seed 42 over the UTF-8 bytes for ids of
+    a multiple of four bytes; it takes the last bytes of others in its own way. The
     remainder keeps the hash's sign, and taking ``abs`` after it never overflows.
     """
     h = F.hash(col_or_name(account_id))
