@@ -10,8 +10,8 @@ Both models learn from all words of all addresses at hand. The splitter counts w
 where punctuation already separates them; a name that several hosts share is still
 split if its parts are the more common words. Then every address is split, and one
 with a word from ``UNWANTED`` counts as an example of an unwanted one. A word seen in
-only one address tells nothing about others, so the models hold the repeated words;
-their size grows with the vocabulary, not with the number of addresses.
+only one address tells nothing about others. Each model holds the ``VOCABULARY`` most
+frequent of the others and weighs all rarer words as one, so its size has a bound.
 
 Nulls and addresses without "://" have an empty host and path and are allowed.
 """
@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from offerlens.llm.storage import settled
+
 # Words of unwanted sites: adult content, gambling, pharmacy spam, piracy, loan offers, advert servers.
 UNWANTED = frozenset(
     "ads adserver adult bet bets betting bingo casino casinos cialis crack cracked escort escorts gambling hentai jackpot keygen lottery nude nudes "
@@ -43,6 +45,8 @@ ORDINARY = frozenset(
     "story street studio style sussex team tech the time times today top town trade travel tv university video water weather web wiki win wine work world you your".split()
 )
 
+VOCABULARY = 200_000  # words that a model holds, beside those listed above
+
 _KNOWN = UNWANTED | ORDINARY
 _OTHER = "<other>"
 _PART = range(3, 25)  # letters of a learned word that names are split into
@@ -149,10 +153,11 @@ def _seen_alone(urls: DataFrame) -> DataFrame:
     return counted[0].unionAll(counted[1]).where("others > 0").groupBy("word").agg(F.sum("others").alias("others"))
 
 
-def learn(urls: DataFrame) -> UrlModel:
-    """Counts the words of all addresses of the column ``url``."""
+def learn(urls: DataFrame, vocabulary: int = VOCABULARY) -> UrlModel:
+    """Counts the words of all addresses of the column ``url``; repeated addresses count each time."""
     urls = urls.where("url is not null").select("url")
-    splitter = Splitter({row["word"]: row["others"] for row in _seen_alone(urls).collect()})
+    common = _seen_alone(urls).orderBy(F.desc("others"), "word").limit(vocabulary)
+    splitter = Splitter({row["word"]: row["others"] for row in common.collect()})
 
     @F.arrow_udf(T.ArrayType(T.StringType()))
     def split(column: pa.Array) -> pa.Array:
@@ -160,9 +165,13 @@ def learn(urls: DataFrame) -> UrlModel:
 
     marked = urls.select(split("url").alias("words")).withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, sorted(UNWANTED)))))
     counts = marked.select("unwanted", F.explode("words").alias("word")).groupBy("word").agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good"))
-    repeated = F.when(F.col("good") + F.col("bad") > 1, F.col("word")).otherwise(_OTHER).alias("word")
-    rows = counts.groupBy(repeated).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).collect()
-    return UrlModel(splitter, {(row["word"], kind): row["bad" if kind else "good"] for row in rows for kind in (False, True)})
+    counts = settled(counts)
+    total = F.col("good") + F.col("bad")
+    held = counts.where(total > 1).orderBy(total.desc(), "word").limit(vocabulary).collect()
+    seen = counts.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).first()
+    found = {(row["word"], kind): row["bad" if kind else "good"] for row in held for kind in (False, True)}
+    rest = {(_OTHER, kind): (seen["bad" if kind else "good"] or 0) - sum(row["bad" if kind else "good"] for row in held) for kind in (False, True)}
+    return UrlModel(splitter, found | rest)
 
 
 _VERDICT = T.StructType([T.StructField(name, T.StringType()) for name in ("host", "path", "rule", "verdict")])
