@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,9 @@ LENGTH = 200       # bytes of the shortest passage that goes
 GRAM = 48          # bytes of an anchor
 _SLICE = 16384     # contexts of one anchor that a task takes at once
 
+# Two hashes tell different texts apart; the first alone serves where a mix-up only adds places to look at.
+_IDENTITY = ["version", "check"]
+
 
 def anchors(chunk: texts.Chunk, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """The anchors of all strings of ``length`` bytes: text, place, hash, and the first and last string's start."""
@@ -176,7 +179,8 @@ def _repeats(length: int):
         begins = np.flatnonzero(np.append(True, np.diff(at) != 1)) if len(at) else np.zeros(0, dtype=np.int64)
         first, last = at[begins], at[np.append(begins[1:], len(at)) - 1] if len(at) else at
         places = (1 << 40) - 1
-        return pa.RecordBatch.from_arrays([rows["same"].combine_chunks().take(pa.array(first >> 40)), pa.array(first & places), pa.array((last & places) + length)], ["same", "begin", "end"])
+        anchor, same = (rows[name].combine_chunks().take(pa.array(first >> 40)) for name in ("anchor", "same"))
+        return pa.RecordBatch.from_arrays([anchor, same, pa.array(first & places), pa.array((last & places) + length)], ["anchor", "same", "begin", "end"])
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(search, whole_groups(batches, keys, _SLICE))
@@ -207,21 +211,25 @@ def _cut(length: int):
     return cut
 
 
+def _identity(text: Column) -> list[Column]:
+    return [F.xxhash64(text).alias("version"), F.xxhash64(F.lit(1), text).alias("check")]
+
+
 def shortened_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """One row per different text that may hold repeats: ``version`` (its hash), ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
+    """One row per different text that may hold repeats: ``version`` and ``check`` (its hashes), ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay.
 
     All other texts stay whole.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.xxhash64(text).alias("version"), text.alias("text"))
-    found = rows.where(F.octet_length("text") >= length).mapInArrow(_anchor_rows(length), "version long, place int, anchor long")
+    rows = docs.select(*_identity(text), text.alias("text"))
+    found = rows.where(F.octet_length("text") >= length).select("version", "text").mapInArrow(_anchor_rows(length), "version long, place int, anchor long")
     # Settled, so that the join reads plain shuffled rows and Spark can split those of a very common anchor.
     several = settled(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     places = settled(found.join(several, "anchor").groupBy("version").agg(F.collect_set("place").alias("places")))
 
-    different = rows.groupBy("version").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    suspects = settled(different.join(places, "version").select("version", "text", "copies", _filed(length)("text", "places").alias("filed")))
-    filed = suspects.select("version", F.explode("filed").alias("one")).select("version", "one.anchor", "one.same", "one.start")
+    different = rows.groupBy(*_IDENTITY).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    suspects = settled(different.join(places, "version").select(*_IDENTITY, "text", "copies", _filed(length)("text", "places").alias("filed")))
+    filed = suspects.select(*_IDENTITY, F.explode("filed").alias("one")).select(*_IDENTITY, "one.anchor", "one.same", "one.start")
 
     # Of an anchor with very many contexts, equal ones are brought together before they reach the task that compares.
     crowded = filed.groupBy("anchor").agg(F.count("*").alias("n"), F.countDistinct("same").alias("different")).where(F.col("n") > _SLICE)
@@ -233,17 +241,17 @@ def shortened_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     met = searched.withColumn("own", F.pmod("same", "slices").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     met = met.select("anchor", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "same", "before", "context", "several")
     ordered = met.repartition("anchor", "low", "high").sortWithinPartitions("anchor", "low", "high")
-    ranges = ordered.mapInArrow(_repeats(length), "same long, begin long, end long")
-    placed = filed.select("version", "start", "same").join(ranges, "same")
-    marked = placed.groupBy("version").agg(F.collect_set(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("ranges"))
-    cut = suspects.select("version", "text", "copies").join(marked, "version", "left")
-    return cut.select("version", _cut(length)("text", "copies", "ranges").alias("left")).select("version", "left.*")
+    ranges = ordered.mapInArrow(_repeats(length), "anchor long, same long, begin long, end long")
+    placed = filed.join(ranges, ["anchor", "same"])
+    marked = placed.groupBy(*_IDENTITY).agg(F.collect_set(F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))).alias("ranges"))
+    cut = suspects.select(*_IDENTITY, "text", "copies").join(marked, _IDENTITY, "left")
+    return cut.select(*_IDENTITY, _cut(length)("text", "copies", "ranges").alias("left")).select(*_IDENTITY, "left.*")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """For each row its ``doc_id`` with the counts of bytes and spans removed and ``kept_sha256``."""
     text = F.coalesce("text", F.lit(""))
-    whole = docs.select("doc_id", F.xxhash64(text).alias("version"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    whole = docs.select("doc_id", *_identity(text), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
     left = shortened_texts(docs, length).withColumn("left", F.sha2("kept", 256)).drop("kept")
     counts = [F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_removed", "n_spans")]
-    return whole.join(left, "version", "left").select("doc_id", "n_bytes", *counts, F.coalesce("left", "whole").alias("kept_sha256"))
+    return whole.join(left, _IDENTITY, "left").select("doc_id", "n_bytes", *counts, F.coalesce("left", "whole").alias("kept_sha256"))
