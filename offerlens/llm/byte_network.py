@@ -7,8 +7,13 @@ text's length) into one probability by a small dense layer. There are no word
 lists or languages in it; the network sees bytes only.
 
 It is trained here, by gradient descent in numpy on the Spark driver, from all chunks
-of at most ``TRAINING_TEXTS`` labelled texts. Scoring runs on the executors. Nulls and empty texts get the score of a
-text without bytes.
+of a sample of labelled texts; ``TRAINING_TEXTS`` and ``TRAINING_BYTES`` bound it. Scoring
+runs on the executors over whole texts, some chunks at a time, so a very long text needs
+little more memory than its own bytes.
+
+Nulls and empty texts get the score of a text without bytes. Of texts with one id the same
+one is learned from in every run; an id with two labels counts as poor. Without any label
+every text scores 0.5.
 """
 
 from __future__ import annotations
@@ -20,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from offerlens.llm import texts
-from offerlens.llm.storage import settled
+from offerlens.llm.training_sample import labelled_texts
 
 TRAINING_TEXTS = 4000
+TRAINING_BYTES = 24 << 20
 EPOCHS = 12
 
 CHUNK = 256        # places of a chunk; filters start at every second byte
@@ -30,7 +36,7 @@ OVERLAP = 32       # places shared with the next chunk
 WIDTH = 8          # bytes under a filter
 STEP = 2
 SPAN = CHUNK * STEP + WIDTH - STEP  # bytes that a chunk's filters see
-SLICE = 256        # chunks that training holds unfolded at once
+SLICE = 256        # chunks that are held unfolded at once
 DEPTH, FILTERS, HIDDEN = 6, 32, 24
 
 
@@ -67,19 +73,23 @@ class ByteNetwork:
     def scores(self, chunk: texts.Chunk) -> np.ndarray:
         """Probability for every whole text of a chunk of texts."""
         sizes = np.diff(chunk.offsets)
-        padded, starts = _padded(chunk.data, chunk.offsets)
-        counts = np.maximum(1, -(-sizes // STEP))
-        first = np.append(0, np.cumsum(counts))
-        within = np.arange(first[-1]) - np.repeat(first[:-1], counts)
-        responses = self.responses(padded, np.repeat(starts, counts) + STEP * within)
+        padded = np.insert(chunk.data, np.repeat(chunk.offsets[1:], WIDTH), 0)  # filters can start at a text's last byte
+        starts = chunk.offsets[:-1] + WIDTH * np.arange(len(sizes))
+        first = np.append(0, np.cumsum(np.maximum(1, -(-sizes // STEP))))  # places of all texts in a row
 
         n_chunks = _chunk_counts(sizes)
         bounds = np.append(0, np.cumsum(n_chunks))
         begins = np.repeat(first[:-1], n_chunks) + (CHUNK - OVERLAP) * (np.arange(bounds[-1]) - np.repeat(bounds[:-1], n_chunks))
         ends = np.minimum(begins + CHUNK, np.repeat(first[1:], n_chunks))
-        responses = np.append(responses, np.zeros((1, FILTERS), dtype=np.float32), axis=0)  # reduceat needs a place after the last
-        pooled = np.maximum.reduceat(responses, np.stack([begins, ends], axis=1).ravel())[::2]
-        return self.combine(pooled, bounds, sizes)[0]
+        pooled = []
+        for at in range(0, len(begins), SLICE):
+            spans = np.stack([begins[at : at + SLICE], ends[at : at + SLICE]], axis=1).ravel()
+            places = np.arange(spans[0], spans[-1])
+            text = np.searchsorted(first, places, side="right") - 1
+            responses = self.responses(padded, starts[text] + STEP * (places - first[text]))
+            responses = np.append(responses, np.zeros((1, FILTERS), dtype=np.float32), axis=0)  # reduceat needs a place after the last
+            pooled.append(np.maximum.reduceat(responses, spans - spans[0])[::2])
+        return self.combine(np.concatenate(pooled), bounds, sizes)[0]
 
     def strongest(self, chunks: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest response in each chunk, and the bytes under it there."""
@@ -123,6 +133,8 @@ class ByteNetwork:
 
     def fit(self, examples: list[tuple[bytes, int, int]], epochs: int = EPOCHS, seed: int = 7) -> ByteNetwork:
         """Adam over examples of (chunks' bytes, size of the whole text, label)."""
+        if not examples:
+            self.parameters["out"][:] = 0  # every text scores 0.5
         order = np.random.default_rng(seed)
         moments = {name: [np.zeros_like(values), np.zeros_like(values)] for name, values in self.parameters.items()}
         step, steps = 0, max(1, epochs * -(-len(examples) // 32))
@@ -144,14 +156,6 @@ class ByteNetwork:
         return self
 
 
-def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts with zero bytes after each, so that filters can start at its last byte."""
-    starts = offsets[:-1] + WIDTH * np.arange(len(offsets) - 1)
-    padded = np.zeros(len(data) + WIDTH * len(starts) + WIDTH, dtype=np.uint8)
-    padded[np.arange(len(data)) + WIDTH * np.repeat(np.arange(len(starts)), np.diff(offsets))] = data
-    return padded, starts
-
-
 def _chunk_counts(sizes: np.ndarray) -> np.ndarray:
     """How many chunks cover texts of so many bytes."""
     return np.maximum(1, -(-(-(-sizes // STEP) - OVERLAP) // (CHUNK - OVERLAP)))
@@ -168,13 +172,10 @@ def _chunks(column: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", texts_at_most: int = TRAINING_TEXTS) -> ByteNetwork:
+def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", texts_at_most: int = TRAINING_TEXTS, bytes_at_most: int = TRAINING_BYTES) -> ByteNetwork:
     """Trains on a random sample, the same in every run, of the labelled documents."""
-    marks = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias("label"))
-    sample = settled(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_at_most))
-    text = F.coalesce("text", F.lit(""))
-    chosen = docs.select("doc_id", text.alias("text")).join(F.broadcast(sample), "doc_id")  # its size is a parameter
-    rows = chosen.select("doc_id", _chunks("text").alias("data"), F.octet_length("text").alias("size"), "label").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+    chosen = labelled_texts(docs, labels, F.min(label), texts_at_most, bytes_at_most)
+    rows = chosen.select("doc_id", _chunks("text").alias("data"), F.octet_length("text").alias("size"), "label").orderBy("doc_id").collect()
     return ByteNetwork().fit([(bytes(row["data"]), row["size"], int(row["label"] == 1)) for row in rows])
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm import texts
-from offerlens.llm.storage import settled
+from offerlens.llm.training_sample import labelled_texts
 
 TRAINING_TEXTS = 6000
 TRAINING_BYTES = 24 << 20
@@ -172,19 +172,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", texts_at_mos
 
     Texts are taken in a random order while they fit into ``bytes_at_most``.
     """
-    marks = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
-    sample = settled(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts_at_most))
-    text = F.coalesce("text", F.lit(""))
-    labelled = docs.select("doc_id", text.alias("text")).join(F.broadcast(sample), "doc_id")  # its size is a parameter
-    sizes = labelled.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size")).collect()
-    room, chosen = bytes_at_most, []
-    for row in sorted(sizes, key=lambda row: (row["doc_id"] * 0x9E3779B97F4A7C15 % 2**64, row["doc_id"])):
-        if row["size"] <= room:
-            room -= row["size"]
-            chosen.append((row["doc_id"],))
-    kept = docs.sparkSession.createDataFrame(chosen, "doc_id long")
-    one = F.min_by("text", F.struct(F.xxhash64("text"), "text"))
-    rows = labelled.join(F.broadcast(kept), "doc_id").groupBy("doc_id", "label").agg(one.alias("text")).orderBy("doc_id").collect()
+    rows = labelled_texts(docs, labels, F.max(label), texts_at_most, bytes_at_most).orderBy("doc_id").collect()
     return SentenceModel().fit([(row["text"], int(row["label"] == 1)) for row in rows])
 
 

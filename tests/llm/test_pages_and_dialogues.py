@@ -2,11 +2,16 @@
 
 import random
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.llm import byte_network, chat, html_text, url_filter
+from offerlens.llm.texts import chunks
+from offerlens.llm.training_sample import labelled_texts
 
 PAGE = """<!doctype html><html><head><title>T</title><style>p {x: "</p>"}</style></head><body class="post">
 <header><a href="/">Home</a> Site name</header><div id="menu"><ul><li><a href="/a">A</a><li><a href="/b">B</a></ul></div>
@@ -122,6 +127,16 @@ def test_words_of_unwanted_addresses_are_learned(spark):
     assert [row[0] for row in table.select(url_filter.verdicts(table.url, model, {}).verdict).collect()] == ["block"] * 3 + ["allow"] * 2
 
 
+def test_a_small_vocabulary_still_judges_every_address(spark):
+    # Made-up addresses with more words than the models may hold.
+    urls = [f"http://site{i}.example.net/casino/apuestas/{chr(97 + i % 26) * 5}" for i in range(200)] + [f"http://shop{i}.example.net/garten/{i}" for i in range(900)]
+    table = spark.createDataFrame([(url,) for url in [*urls, None]], "url string")
+    whole, small = url_filter.learn(table), url_filter.learn(table, vocabulary=8)
+    assert small.score("apuestas.example.net", "/") > 1 and small.score("garten.example.net", "/") < 0
+    assert small.score("example.net", "/yyyyy") == small.score("example.net", "/zzzzz") != whole.score("example.net", "/yyyyy")
+    assert url_filter.learn(table.where("false")).score("example.net", "/") <= 0
+
+
 def test_perspectives_of_a_dialogue(spark):
     # Made-up dialogue of three speakers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob lee", None), (1, 3, "ann", "Bye"), (1, 70, "cy", "Late"), (None, 0, "ann", "Alone"), (2, 0, None, "Who?")]
@@ -169,9 +184,9 @@ def test_training_sees_whole_texts(spark):
     network = byte_network.ByteNetwork()
     seen = rows.select("text", byte_network._chunks("text").alias("data"), byte_network.score(rows.text, network).alias("score")).collect()
     for row in seen:
-        chunks = np.frombuffer(bytes(row.data), dtype=np.uint8).reshape(-1, byte_network.SPAN)
-        bounds, sizes = np.array([0, len(chunks)]), np.array([len(row.text)])
-        pooled, _ = network.strongest(chunks, bounds, sizes)
+        pieces = np.frombuffer(bytes(row.data), dtype=np.uint8).reshape(-1, byte_network.SPAN)
+        bounds, sizes = np.array([0, len(pieces)]), np.array([len(row.text)])
+        pooled, _ = network.strongest(pieces, bounds, sizes)
         assert network.combine(pooled, bounds, sizes)[0][0] == pytest.approx(row.score, abs=1e-5)
 
 
@@ -187,3 +202,26 @@ def test_network_learns_and_covers_whole_texts(spark):
     assert all(0 <= score <= 1 for score in scores.values()) and scores[1000] == scores[1001] and scores[1002] > 0.5
     held_out = [(scores[i] > 0.5) == bool(label) for i, _, label in rows if 400 <= i < 600]
     assert sum(held_out) >= 0.95 * len(held_out)
+
+
+def test_long_texts_are_scored_in_little_memory():
+    network, text = byte_network.ByteNetwork(), random.Random(3).randbytes(1 << 16)
+    column = lambda rows: next(chunks(pa.array(rows, pa.string())))
+    short = text.hex()[:9000]
+    alone = [network.scores(column([row]))[0] for row in ("", short, "x")]
+    assert network.scores(column(["", short, "x"])) == pytest.approx(alone, abs=1e-6)
+    long = column([text.hex() * 80])  # 10 MB
+    tracemalloc.start()
+    network.scores(long)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * len(long.data)
+
+
+def test_network_without_labels_or_with_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, "one"), (1, "two"), (2, None), (3, "x" * 5000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 1), (3, 1), (None, 1), (4, None)], "doc_id long, quality int")
+    unlabelled = byte_network.learn(docs, labels.where("false"))
+    assert {row[0] for row in docs.select(byte_network.score(docs.text, unlabelled)).collect()} == {0.5}
+    taken = [labelled_texts(table, labels, F.min("quality"), 100, 1000).orderBy("doc_id").collect() for table in (docs, docs.orderBy(F.desc("text")))]
+    assert taken[0] == taken[1] and [(row.doc_id, row.label) for row in taken[0]] == [(1, 0), (2, 1)]
