@@ -4,7 +4,8 @@ The log is read as a file stream. An event may arrive at any time, in any file,
 and again later. Each batch therefore stores its new events by the day they were
 logged, and drops those that earlier batches stored for the same days: repeated
 deliveries carry the same ``logged_at``. No event is lost for arriving late, and no
-state grows in memory.
+state grows in memory. The lifecycle job stores events by bucket of accounts instead,
+because it looks up all events of the accounts that a batch has.
 
 Running results are partial sums, one folder for each batch, and added up on read.
 Every job keeps its progress in a checkpoint folder, so a stopped job resumes where
@@ -26,10 +27,10 @@ from offerlens.operators import ingest, lifecycle
 from offerlens.operators.prepare import flatten_events, prepare_events, prepare_offers
 from offerlens.sources import schemas, tables
 
-ACCOUNT_BUCKETS = 64  # parts of the lifecycle table; a batch rewrites those it touches
+ACCOUNT_BUCKETS = 64  # parts that the lifecycle job's events are stored in
 
 _UNDATED = -1         # day of events without ``logged_at``
-_STORED_EVENTS = T.StructType([*schemas.PREPARED_EVENTS.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch", T.LongType()), T.StructField("logged_day", T.IntegerType())])
+_STORED_EVENTS = T.StructType([*schemas.PREPARED_EVENTS.fields, T.StructField("batch", T.LongType()), T.StructField("part", T.IntegerType())])
 
 
 def table_stream(
@@ -46,25 +47,27 @@ def _stored(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(_STORED_EVENTS).parquet(store)
 
 
-def store_new_events(batch: DataFrame, batch_id: int, store: str, where: F.Column | None = None) -> DataFrame:
+def _logged_day() -> F.Column:
+    return F.coalesce(F.unix_date(F.to_date("logged_at")), F.lit(_UNDATED))
+
+
+def store_new_events(batch: DataFrame, batch_id: int, store: str, where: F.Column | None = None, part: F.Column | None = None) -> DataFrame:
     """Stores the events of a batch that no earlier one had, and returns them.
 
-    Copies of an event are identical, so ``where`` may drop unwanted events first.
+    Copies of an event are identical, so ``where`` may drop unwanted events first, and
+    only stored events of the same ``part`` (by default the day of logging) are compared.
     """
     spark = batch.sparkSession
     events = flatten_events(batch)
     if where is not None:
         events = events.where(where)
-    events = (
-        events.dropDuplicates(["transaction_id"])
-        .withColumn("bucket", F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS)))
-        .withColumn("logged_day", F.coalesce(F.unix_date(F.to_date("logged_at")), F.lit(_UNDATED)))
-    )
+    events = events.dropDuplicates(["transaction_id"]).withColumn("part", _logged_day() if part is None else part)
     if batch_id:
-        days = [row[0] for row in events.select("logged_day").distinct().collect()]  # calendar days: few, whatever the data
-        earlier = _stored(spark, store).where((F.col("batch") < batch_id) & F.col("logged_day").isin(days))
+        parts = [row[0] for row in events.select("part").distinct().collect()]  # days or buckets: few, whatever the data
+        earlier = _stored(spark, store).where((F.col("batch") < batch_id) & F.col("part").isin(parts))
         events = events.join(earlier.select("transaction_id"), "transaction_id", "left_anti")
-    events.write.mode("overwrite").partitionBy("logged_day").parquet(f"{store}/batch={batch_id}")
+    # Each part's events come together in few files; Spark splits the large parts.
+    events.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part").parquet(f"{store}/batch={batch_id}")
     return _stored(spark, store).where(F.col("batch") == batch_id)
 
 
@@ -151,33 +154,35 @@ def account_activity(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_offer_lifecycle(
-    spark: SparkSession, folder: str, catalog: DataFrame, out: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, folder: str, catalog: DataFrame, out: str, checkpoint: str, max_files: int | None = None, account_buckets: int = ACCOUNT_BUCKETS
 ) -> None:
     """Keep the lifecycle table current as events arrive.
 
-    The table is cut into buckets of accounts. A batch rebuilds the buckets that it
-    has new events for, from all their events, and stores them under its id; of
-    each bucket the newest version counts.
+    A batch rebuilds the accounts that it has new events for, from all their events,
+    and stores them under its id; of each account the newest version counts. It reads
+    only the buckets of these accounts, so the more buckets, the less a small batch
+    reads. Their number stays fixed for the life of the folder ``out``.
     """
     offers = prepare_offers(catalog)
     kinds = F.col("event").isin(settings.RECEIVED, settings.VIEWED, settings.COMPLETED)
     wanted = kinds & F.col("account_id").isNotNull() & F.col("offer_id").isNotNull()
+    bucket = F.pmod(F.hash("account_id"), F.lit(account_buckets))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = store_new_events(batch, batch_id, f"{out}/events", wanted)
-        touched = [row[0] for row in new.select("bucket").distinct().collect()]  # at most ACCOUNT_BUCKETS
-        history = _stored(spark, f"{out}/events").where((F.col("batch") <= batch_id) & F.col("bucket").isin(touched))
+        new = store_new_events(batch, batch_id, f"{out}/events", wanted, bucket)
+        touched = [row[0] for row in new.select("part").distinct().collect()]  # at most account_buckets
+        stored = _stored(spark, f"{out}/events").where((F.col("batch") <= batch_id) & F.col("part").isin(touched))
+        history = stored.join(new.select("account_id"), "account_id", "left_semi")
         rebuilt = lifecycle.build_offer_lifecycle(history.select(*schemas.PREPARED_EVENTS.names), offers)
-        rebuilt = rebuilt.select(*lifecycle.LIFECYCLE_COLUMNS).withColumn("bucket", F.pmod(F.hash("account_id"), F.lit(ACCOUNT_BUCKETS)))
-        rebuilt.write.mode("overwrite").parquet(f"{out}/lifecycle/version={batch_id}")
+        rebuilt.select(*lifecycle.LIFECYCLE_COLUMNS).write.mode("overwrite").parquet(f"{out}/lifecycle/version={batch_id}")
 
     _run(table_stream(spark, folder, "offer_events", schemas.OFFER_EVENTS, max_files), process, checkpoint)
 
 
 def current_lifecycle(spark: SparkSession, out: str) -> DataFrame:
     versions = tables.read_table(spark, f"{out}/lifecycle")
-    newest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
-    return versions.join(F.broadcast(newest), ["bucket", "version"]).drop("bucket", "version")  # one row for each bucket
+    newest = versions.groupBy("account_id").agg(F.max("version").alias("version"))
+    return versions.join(newest, ["account_id", "version"]).select(*lifecycle.LIFECYCLE_COLUMNS)
 
 
 # Drop-file ingestion ------------------------------------------------------------

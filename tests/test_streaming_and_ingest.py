@@ -1,9 +1,10 @@
 """Streaming jobs resume from their checkpoints, and drop ingestion is exactly-once."""
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from offerlens.operators import ingest
+from offerlens.operators import ingest, lifecycle
 from offerlens.plans import core
 from offerlens.sources import schemas, tables
 from offerlens.streaming import streams
@@ -83,6 +84,23 @@ def test_streamed_lifecycle_equals_the_batch_lifecycle(spark, sf001, scratch):
     assert sorted(got.select(*expected.columns).collect()) == sorted(expected.collect())
 
 
+def test_a_small_batch_rebuilds_only_its_accounts(spark, tiny, scratch):
+    import os
+
+    live, state = f"{scratch}/live", (f"{scratch}/state", f"{scratch}/checkpoint")
+    os.makedirs(live)
+    catalog, expected = tables.read_offer_catalog(spark, tiny), core.build_lifecycle(spark, tiny)
+    account = expected.where("viewed_at is not null").agg(F.max("account_id")).first()[0]
+    log = pq.read_table(f"{tiny}/offer_events.parquet")
+    late = pc.fill_null(pc.and_(pc.equal(log["account_id"], account), pc.equal(log["event"], "offer viewed")), False)
+    for name, rows in (("first", log.filter(pc.invert(late))), ("late", log.filter(late))):
+        pq.write_table(rows, f"{live}/offer_events-{name}.parquet")
+        streams.run_offer_lifecycle(spark, live, catalog, *state, account_buckets=4)
+    assert sorted(streams.current_lifecycle(spark, state[0]).collect(), key=repr) == sorted(expected.select(*lifecycle.LIFECYCLE_COLUMNS).collect(), key=repr)
+    rebuilt = spark.read.parquet(f"{state[0]}/lifecycle/version=1")
+    assert {row[0] for row in rebuilt.select("account_id").collect()} == {account}
+
+
 # Made-up drop lines: valid, cut short, blank, not an object, a quoted time, and an extra field.
 LINES = [
     '{"event_id": 900000000001, "account_id": "acct-x", "event": "transaction", "time_since_test_start": 2.5, '
