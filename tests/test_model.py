@@ -230,3 +230,16 @@ def test_prediction_histogram_counts_every_row(planted):
     scored = M.full_model(SMALL).fit(planted).score(planted)
     hist = equal_width_histogram(scored, "prediction", ["split"]).collect()
     assert sum(r.rows for r in hist) == planted.count() and len(hist) == 40
+
+
+def test_features_of_one_catalogue_are_counted_together():
+    draw = np.random.default_rng(3)
+    offer, age, limit = draw.integers(0, 10, 3000), draw.integers(0, 64, 3000), draw.integers(0, 64, 3000)
+    bins = np.column_stack([offer, age, offer % 3, limit, offer % 2]).astype(np.int8)
+    histograms, residual = boosting.Histograms(bins, most=700), draw.normal(size=3000)
+    assert len(histograms.groups) == 2  # the offers with one of the numbers, and the other number
+    for rows in (np.arange(3000), np.arange(0, 3000, 300)):
+        counted, summed = histograms.sums(rows, residual)
+        for feature in range(bins.shape[1]):
+            assert (counted[feature] == np.bincount(bins[rows, feature], minlength=boosting.BINS)).all()
+            assert np.allclose(summed[feature], np.bincount(bins[rows, feature], residual[rows], boosting.BINS))
