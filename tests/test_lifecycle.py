@@ -31,6 +31,13 @@ def test_closed_expiry(spark):
     assert build(spark, "R0 V7.25")[0.0]["viewed_at"] is None
 
 
+def test_repeated_deliveries_count_once(spark):
+    evs, offers = h.events(spark, "R0 R1 V2 C3"), h.offers(spark, {h.OFFER: 7.0})
+    once, twice = (sorted(lifecycle.build_offer_lifecycle(rows, offers).collect()) for rows in (evs, evs.union(evs)))
+    assert len(once) == 2 and once[1].view_transaction_id == 3 and once[0].view_transaction_id is None
+    assert twice == once
+
+
 def test_response_before_receipt_is_dropped(spark):
     assert build(spark, "V0 R1")[1.0]["viewed_at"] is None
 
