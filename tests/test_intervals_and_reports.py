@@ -37,6 +37,13 @@ def test_spend_window_is_closed(spark):
     assert (row.purchases, row.target) == (2, 2.0)
 
 
+def test_repeated_deliveries_of_purchases_count_once(spark):
+    anchors = spark.createDataFrame([(100, "a1", 7.0)], "transaction_id bigint, account_id string, offer_ended_at double")
+    evs = h.events(spark, "P7 P7 P8 P11.25")
+    row = intervals.window_spend(anchors, cohorts.purchases_of(evs.union(evs))).first()
+    assert (row.purchases, row.target) == (3, 3.0)
+
+
 def test_control_grain(spark):
     evs = h.events(spark, "P1 P2 P4.5 R5")
     control = cohorts.control_cohort(evs)
