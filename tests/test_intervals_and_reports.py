@@ -26,6 +26,10 @@ def test_overlap_counts_and_pairs_match_brute_force(spark):
     counts = {r.transaction_id: r.n_overlapping_offers for r in intervals.overlap_counts(df).collect()}
     for _, t, _, _ in periods:
         assert counts[t] == sum(1 for a, _ in pairs if a == t)
+    for most in (0, 25, 1000):  # all, some or none of the accounts are busy
+        by_account = intervals.overlap_counts_by_account(df.where("account_id <> 'c' or transaction_id % 2 = 0 or start < 5"), most=most)
+        kept = {r.transaction_id: r.n_overlapping_offers for r in by_account.collect()}
+        assert kept == {t: sum(1 for a, b in pairs if a == t and b in kept) for t in kept} and len(kept) >= 50
     got_pairs = {(r.transaction_id, r.other_transaction_id) for r in intervals.overlap_pairs(df).collect()}
     assert got_pairs == pairs
 

@@ -178,3 +178,8 @@ def test_plan_has_no_python_or_cartesian_step(spark, sf001):
     offers = prepare_offers(tables.read_offer_catalog(spark, sf001))
     plan = lifecycle.build_offer_lifecycle(events, offers)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_receipts_are_shuffled_once_for_their_overlaps(spark):
+    lc = lifecycle.build_offer_lifecycle(h.events(spark, "R0 V1 R2 C3"), h.offers(spark, {h.OFFER: 7.0}))
+    assert lc._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
