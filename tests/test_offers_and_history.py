@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerlens import settings
-from offerlens.operators import tuning
+from offerlens.operators import cohorts, history, tuning
 from offerlens.plans import core, modeling, reports
 from offerlens.sources import schemas, tables
 
@@ -87,6 +87,18 @@ def test_history_counts_only_what_came_before(spark, folder, campaign, receipts)
         assert found.days_since_purchase == (r.received_at - max(e["time_since_test_start"] for e in earlier) if earlier else None)
 
 
+def test_repeated_purchases_are_in_the_history_once(spark, folder):
+    lifecycle, bought = core.stored_lifecycle(spark, folder), cohorts.purchases_of(core.prepare_events(spark, folder))
+    once, twice = (sorted(map(str, history.history_features(lifecycle, rows).collect())) for rows in (bought, bought.union(bought)))
+    assert once == twice
+
+
+def test_training_rows_of_a_log_with_repeated_deliveries(spark, folder):
+    clean, offers, profiles = core.prepare_events(spark, folder), core.prepare_offers(spark, folder), core.prepare_profiles(spark, folder)
+    once, twice = (sorted(map(str, core.training_rows(log, profiles, offers).collect())) for log in (clean, clean.union(clean)))
+    assert once == twice and any("is_offer=False" in row for row in once)
+
+
 def test_spend_lift_of_offers(spark, folder, campaign):
     sent = {(e["account_id"], e["value"]["offer_id"], math.floor(e["time_since_test_start"])) for e in campaign if e["event"] == settings.RECEIVED and e["account_id"] not in (None, "a3")}
     accounts = {a for a, _, _ in sent}
