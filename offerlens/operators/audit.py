@@ -134,26 +134,23 @@ KINDS = [settings.RECEIVED, settings.VIEWED, settings.COMPLETED, settings.PURCHA
 
 def event_quality_report(raw_events: DataFrame, catalog: DataFrame, late_hours: float = 1.0) -> DataFrame:
     """Rows with each known defect of the log, always all seven problems."""
-    distinct = raw_events.dropDuplicates(["event_id"])
     spoken = F.col("value").getField("offer id")
     written = F.col("value").getField("offer_id")
     offer_id = F.coalesce(spoken, written)
     known = catalog.select(F.col("id").alias("_offer")).distinct().withColumn("_known", F.lit(1))
-    flagged = distinct.withColumn("_offer", offer_id).join(known, "_offer", "left")
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("_distinct"),
-        F.count(F.when(F.col("account_id").isNull(), 1)).alias("null_account"),
-        F.count(F.when(~F.col("event").isin(*KINDS) | F.col("event").isNull(), 1)).alias("unknown_kind"),
-        F.count(F.when(F.col("_offer").isNotNull() & F.col("_known").isNull(), 1)).alias("unknown_offer"),
-        F.count(F.when(spoken.isNotNull() & written.isNotNull() & (spoken != written), 1)).alias(
-            "conflicting_offer_keys"
-        ),
-        F.count(
-            F.when((F.col("event") == settings.PURCHASE) & F.col("value").getField("amount").isNull(), 1)
-        ).alias("null_amount_purchase"),
-        F.count(F.when(logging_delay_hours("logged_at", "time_since_test_start") > late_hours, 1)).alias(
-            "logged_late"
-        ),
+    problems = {
+        "null_account": F.col("account_id").isNull(),
+        "unknown_kind": ~F.col("event").isin(*KINDS) | F.col("event").isNull(),
+        "unknown_offer": F.col("_offer").isNotNull() & F.col("_known").isNull(),
+        "conflicting_offer_keys": spoken.isNotNull() & written.isNotNull() & (spoken != written),
+        "null_amount_purchase": (F.col("event") == settings.PURCHASE) & F.col("value").getField("amount").isNull(),
+        "logged_late": logging_delay_hours("logged_at", "time_since_test_start") > late_hours,
+    }
+    # Copies of an event have the same problems, so only these are shuffled to drop the copies.
+    flagged = raw_events.withColumn("_offer", offer_id).join(known, "_offer", "left")
+    distinct = flagged.select("event_id", *[found.alias(name) for name, found in problems.items()]).dropDuplicates(["event_id"])
+    counts = distinct.agg(
+        F.count(F.lit(1)).alias("_distinct"), *[F.count(F.when(F.col(name), 1)).alias(name) for name in problems]
     ).withColumn("repeated_delivery", row_count(raw_events) - F.col("_distinct"))
     return problem_table(counts, EVENT_PROBLEMS)
 

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from offerlens.operators import audit, evaluation, explain
+from offerlens.plans import reports
 from offerlens.sources import schemas
 
 
@@ -58,3 +59,8 @@ def test_copies_of_an_event_that_differ_are_told_apart(spark):
     event = lambda event_id, amount: {"event_id": event_id, "account_id": "a", "event": "transaction", "time_since_test_start": 1.0, "value": {"amount": amount}, "logged_at": None}
     log = spark.createDataFrame([event(1, 2.0), event(1, 2.0), event(2, 2.0), event(2, 2.5), event(3, 1.0)], schemas.OFFER_EVENTS)
     assert {r.event_id: (r.deliveries, r.identical) for r in audit.duplicate_events(log).collect()} == {1: (2, True), 2: (2, False)}
+
+
+def test_event_defects_are_found_before_events_are_shuffled(spark, odd):
+    report = reports.event_quality_report(spark, odd)
+    assert "first(value" not in report._jdf.queryExecution().optimizedPlan().toString()
