@@ -73,6 +73,18 @@ def test_parameters_are_applied(planted):
         SMALL.with_params(reg_alpha=1.0)
 
 
+def test_a_fit_has_no_more_parts_than_the_cluster_can_use(planted, monkeypatch):
+    """Each part sends histograms for every tree, so many small files must not mean many parts."""
+
+    class Counter:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    monkeypatch.setattr(M, "build_pipeline", lambda *_: Counter())
+    parts, rows = M.full_model().fit(planted.repartition(300)).pipeline_model
+    assert parts <= 2 * planted.sparkSession.sparkContext.defaultParallelism and rows == planted.where("split = 'train'").count()
+
+
 def test_encoded_levels_sort_by_code_point(planted):
     enc = {r.offer_type_level: r.offer_type_index for r in M.encode_features(planted).select("offer_type_level", "offer_type_index").distinct().collect()}
     assert enc == {"None": 0, "bogo": 1, "discount": 2}
