@@ -149,11 +149,10 @@ def shapley_values(model: SpendModel, rows: DataFrame, folder: str, id_col: str
     tree_bc = spark.sparkContext.broadcast(trees)
     features = list(model.features)
     inputs = vector_inputs(features)
-    framed = model_frame(rows)
+    framed = model_frame(model.score(rows))
     if CATEGORY in features:
         framed = model.pipeline_model.stages[0].transform(framed)
-    scored = model.score(rows).select(id_col, "prediction")
-    matrix = framed.select(id_col, *[F.col(c).cast("double").alias(c) for c in inputs]).join(scored, id_col)
+    matrix = framed.select(id_col, *[F.col(c).cast("double").alias(c) for c in inputs], "prediction")
 
     def explain(batches):
         local_trees = tree_bc.value

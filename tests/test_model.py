@@ -231,6 +231,8 @@ def test_shapley_values_add_up_to_predictions(spark, planted, scratch):
     for r in sums:
         assert r.n == len(M.FULL_FEATURES)
         assert abs(r.total - r.prediction) <= 1e-6 * max(1.0, abs(r.prediction))
+    twice = planted.where("transaction_id = 1")  # rows are explained where they lie, not joined by their ids
+    assert explain.shapley_values(m, twice.union(twice), f"{scratch}/trees").count() == 2 * len(M.FULL_FEATURES)
     summary = explain.shapley_summary(values).orderBy("rank").collect()
     assert summary[0].feature == "age"
     assert [r.rank for r in summary] == list(range(1, len(M.FULL_FEATURES) + 1))
