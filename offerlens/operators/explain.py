@@ -11,13 +11,13 @@ trees", Nature Machine Intelligence, 2020). It is evaluated leaf by leaf: for a
 leaf, each feature on its root path has a zero fraction (the share of training
 cover that follows the path's splits on that feature) and a one fraction (1 if
 the row satisfies those splits, else 0). Extending the path weights over those
-features and unwinding each one gives its contribution, for all rows of the
-batch at once.
+features and unwinding each one gives its contribution. A leaf with d features on
+its path has only 2^d cases, so these are worked out once, and a row looks up its own.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,11 @@ class Leaf:
     value: float
     # (feature index, zero fraction, [(threshold or categories, goes_left)])
     conditions: list[tuple[int, float, list[tuple[object, bool]]]]
+    # For each condition its feature's contribution, by case: bit i is set if condition i holds
+    effects: np.ndarray = field(init=False, repr=False)
+
+    def __post_init__(self):
+        self.effects = _effects(self.value, [z for _, z, _ in self.conditions])
 
 
 @dataclass
@@ -99,43 +104,58 @@ def _follows(x: np.ndarray, conds: list[tuple[object, bool]]) -> np.ndarray:
     return ok
 
 
+def _effects(value: float, zs: list[float]) -> np.ndarray:
+    """Contributions (features x cases) of a leaf whose path has the zero fractions ``zs``."""
+    depth = len(zs)
+    cases = np.arange(2**depth)
+    os = [(cases >> i & 1).astype(float) for i in range(depth)]
+    w = np.zeros((depth + 1, len(cases)))
+    w[0] = 1.0
+    for l_len in range(1, depth + 1):
+        z, o = zs[l_len - 1], os[l_len - 1]
+        w[l_len] = 0.0
+        for i in range(l_len - 1, -1, -1):
+            w[i + 1] += o * w[i] * (i + 1) / (l_len + 1)
+            w[i] = z * w[i] * (l_len - i) / (l_len + 1)
+    effects = np.zeros((depth, len(cases)))
+    for idx in range(depth):
+        z, o = zs[idx], os[idx]
+        # Unwind feature idx: with one fraction 1 or 0 the two sums differ.
+        total_one = np.zeros(len(cases))
+        nxt = w[depth].copy()
+        total_zero = np.zeros(len(cases))
+        for j in range(depth - 1, -1, -1):
+            tmp = nxt / (j + 1)
+            total_one += tmp
+            nxt = w[j] - tmp * z * (depth - j)
+            if z > 0:
+                total_zero += w[j] / (z * (depth - j))
+        unwound = np.where(o > 0, total_one, total_zero) * (depth + 1)
+        effects[idx] = unwound * (o - z) * value
+    return effects
+
+
 def tree_shap(trees: list[Tree], x: np.ndarray) -> tuple[np.ndarray, float]:
     """Contributions (rows x features) and the base value for feature matrix ``x``."""
     n, n_features = x.shape
-    phi = np.zeros((n, n_features))
-    base = 0.0
+    columns, phi, base = np.ascontiguousarray(x.T), np.zeros((n_features, n)), 0.0
+    held: dict[tuple, np.ndarray] = {}  # trees share their thresholds, and so their paths' parts
+
+    def holds(feature: int, conds: list[tuple[object, bool]]) -> np.ndarray:
+        key = feature, *((frozenset(split) if isinstance(split, set) else split, left) for split, left in conds)
+        if key not in held:
+            held[key] = _follows(columns[feature], conds)
+        return held[key]
+
     for tree in trees:
         base += tree.weight * tree.expected
         for leaf in tree.leaves:
-            feats = [f for f, _, _ in leaf.conditions]
-            zs = [z for _, z, _ in leaf.conditions]
-            os = [_follows(x[:, f], conds).astype(float) for f, _, conds in leaf.conditions]
-            depth = len(feats)
-            if depth == 0:
-                continue
-            w = np.zeros((depth + 1, n))
-            w[0] = 1.0
-            for l_len in range(1, depth + 1):
-                z, o = zs[l_len - 1], os[l_len - 1]
-                w[l_len] = 0.0
-                for i in range(l_len - 1, -1, -1):
-                    w[i + 1] += o * w[i] * (i + 1) / (l_len + 1)
-                    w[i] = z * w[i] * (l_len - i) / (l_len + 1)
-            for idx in range(depth):
-                z, o = zs[idx], os[idx]
-                # Unwind feature idx: with one fraction 1 or 0 the two sums differ.
-                total_one = np.zeros(n)
-                nxt = w[depth].copy()
-                total_zero = np.zeros(n)
-                for j in range(depth - 1, -1, -1):
-                    tmp = nxt / (j + 1)
-                    total_one += tmp
-                    nxt = w[j] - tmp * z * (depth - j)
-                    if z > 0:
-                        total_zero += w[j] / (z * (depth - j))
-                unwound = np.where(o > 0, total_one, total_zero) * (depth + 1)
-                phi[:, feats[idx]] += tree.weight * unwound * (o - z) * leaf.value
-    return phi, base
+            case = np.zeros(n, dtype=np.intp)
+            for i, (feature, _, conds) in enumerate(leaf.conditions):
+                case += holds(feature, conds) * (1 << i)
+            for (feature, _, _), effect in zip(leaf.conditions, tree.weight * leaf.effects):
+                phi[feature] += effect.take(case)
+    return phi.T, base
 
 
 def shapley_values(model: SpendModel, rows: DataFrame, folder: str, id_col: str = "transaction_id") -> DataFrame:

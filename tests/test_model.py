@@ -161,6 +161,22 @@ def test_parameters_change_the_fitted_trees():
         assert value - base == pytest.approx(np.sign(total) * max(abs(total) - 30, 0) / (rows.sum() + 5))
 
 
+@pytest.mark.parametrize("leaves", [1, 2, 64, 65, 200])
+def test_rows_get_the_value_of_their_leaf(leaves):
+    bins, _, (base, (tree,), predicted) = boosted(max_leaves=leaves, min_rows_per_leaf=1)
+    assert (tree.feature < 0).sum() == leaves
+
+    def value(row):
+        node = 0
+        while tree.feature[node] >= 0:
+            node = (tree.right if row[tree.feature[node]] > tree.split[node] else tree.left)[node]
+        return tree.value[node]
+
+    other = np.random.default_rng(4).integers(0, boosting.BINS, (300, 3)).astype(np.int8)
+    assert tree.predict(other).tolist() == [value(row) for row in other]
+    assert np.allclose(base + tree.predict(bins), predicted)
+
+
 def test_best_first_growth_takes_the_largest_gain_of_all_open_leaves():
     """A tree with one leaf more is the same tree with one more split, and errors only fall."""
     errors = []
@@ -221,6 +237,18 @@ def test_tree_shapley_matches_definition_and_adds_up(spark, planted, scratch):
         assert abs(base - expected_base) < 1e-8
 
 
+def test_trees_share_the_tests_of_their_thresholds(spark, planted, scratch, monkeypatch):
+    """Rows are held against each threshold once, however many leaves lie behind it."""
+    trees = explain.read_trees(spark, M.customer_model(SMALL).fit(planted).gbt, f"{scratch}/trees")
+    calls, follows = [], explain._follows
+    monkeypatch.setattr(explain, "_follows", lambda x, conds: calls.append(1) or follows(x, conds))
+    x = np.random.default_rng(5).uniform(0, 90, (50, 3))
+    once, _ = explain.tree_shap(trees, x)
+    first = len(calls)
+    thrice, _ = explain.tree_shap(trees * 3, x)
+    assert len(calls) == 2 * first and np.allclose(thrice, 3 * once)
+
+
 def test_shapley_values_add_up_to_predictions(spark, planted, scratch):
     m = M.full_model(SMALL).fit(planted)
     values = explain.shapley_values(m, planted.where("split = 'train'"), f"{scratch}/trees")
