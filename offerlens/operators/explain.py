@@ -158,11 +158,12 @@ def tree_shap(trees: list[Tree], x: np.ndarray) -> tuple[np.ndarray, float]:
     return phi.T, base
 
 
-def shapley_values(model: SpendModel, rows: DataFrame, folder: str, id_col: str = "transaction_id") -> DataFrame:
+def shapley_values(model: SpendModel, rows: DataFrame, folder: str, id_col: str = "transaction_id", with_value: bool = False) -> DataFrame:
     """Long table (id, feature, contribution, base_value, prediction) for every row.
 
     The trees go to the executors as a broadcast; rows are explained where they
-    live, one Arrow batch at a time.
+    live, one Arrow batch at a time. ``with_value`` adds the row's own ``value`` of the
+    feature, which is null for a missing one and for the offer type.
     """
     spark = rows.sparkSession
     trees = read_trees(spark, model.gbt, folder)
@@ -172,7 +173,10 @@ def shapley_values(model: SpendModel, rows: DataFrame, folder: str, id_col: str
     framed = model_frame(model.score(rows))
     if CATEGORY in features:
         framed = model.pipeline_model.stages[0].transform(framed)
-    matrix = framed.select(id_col, *[F.col(c).cast("double").alias(c) for c in inputs], "prediction")
+    own = [F.lit(None) if f == CATEGORY else F.col(f) for f in features] if with_value else []
+    given = [f"_value{i}" for i in range(len(own))]
+    own = [value.cast("double").alias(name) for name, value in zip(given, own)]
+    matrix = framed.select(id_col, *[F.col(c).cast("double").alias(c) for c in inputs], "prediction", *own)
 
     def explain(batches):
         local_trees = tree_bc.value
@@ -182,6 +186,7 @@ def shapley_values(model: SpendModel, rows: DataFrame, folder: str, id_col: str
             x = pdf[inputs].to_numpy(dtype=float)
             phi, base = tree_shap(local_trees, x)
             n = len(pdf)
+            values = {"value": pdf[given].to_numpy(dtype=float).reshape(-1)} if with_value else {}
             yield pd.DataFrame(
                 {
                     id_col: np.repeat(pdf[id_col].to_numpy(), len(features)),
@@ -189,11 +194,12 @@ def shapley_values(model: SpendModel, rows: DataFrame, folder: str, id_col: str
                     "contribution": phi.reshape(-1),
                     "base_value": np.full(n * len(features), base),
                     "prediction": np.repeat(pdf["prediction"].to_numpy(dtype=float), len(features)),
+                    **values,
                 }
             )
 
     schema = f"{id_col} bigint, feature string, contribution double, base_value double, prediction double"
-    return matrix.mapInPandas(explain, schema)
+    return matrix.mapInPandas(explain, schema + ", value double" * with_value)
 
 
 def shapley_summary(values: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -212,18 +218,19 @@ def shapley_summary(values: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def shapley_dependence(values: DataFrame, feature_rows: DataFrame, features: list[str], n_bins: int = 20) -> DataFrame:
-    """Mean contribution per equal-width value bucket of each feature, plus a null bucket."""
-    long_values = feature_rows.select(
-        "transaction_id",
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
-        ).alias("_fv"),
-    ).select("transaction_id", "_fv.feature", "_fv.value")
-    joined = values.join(long_values, ["transaction_id", "feature"])
-    stats = joined.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi")).withColumn(
-        "_w", (F.col("_hi") - F.col("_lo")) / n_bins
-    )
-    bucketed = joined.join(stats, "feature").withColumn(
+    """Mean contribution per equal-width value bucket of each feature, plus a null bucket.
+
+    Contributions that come with their ``value`` are read once and stay where they are;
+    others are joined to the values of ``feature_rows`` by id.
+    """
+    numbers = {f: F.col(f).cast("double") for f in features}
+    if "value" not in values.columns:
+        pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), value.alias("value")) for f, value in numbers.items()]))
+        long_values = feature_rows.select("transaction_id", pairs.alias("_fv")).select("transaction_id", "_fv.*")
+        values = values.join(long_values, ["transaction_id", "feature"])
+    ends = [F.struct(F.lit(f).alias("feature"), F.min(value).alias("_lo"), F.max(value).alias("_hi")) for f, value in numbers.items()]
+    stats = feature_rows.agg(F.array(*ends).alias("_ends")).select(F.inline("_ends")).withColumn("_w", (F.col("_hi") - F.col("_lo")) / n_bins)
+    bucketed = values.join(F.broadcast(stats), "feature").withColumn(
         "bucket",
         F.when(F.col("value").isNull(), F.lit(None)).otherwise(
             equal_width_bin(F.col("value"), F.col("_lo"), F.col("_w"), n_bins)

@@ -266,6 +266,18 @@ def test_shapley_values_add_up_to_predictions(spark, planted, scratch):
     assert [r.rank for r in summary] == list(range(1, len(M.FULL_FEATURES) + 1))
 
 
+def test_dependence_reads_each_contribution_once(spark, planted, scratch):
+    m = M.customer_model(SMALL).fit(planted)
+    rows = planted.withColumn("age", F.when(F.col("transaction_id") % 5 > 0, F.col("age")))
+    explained = explain.shapley_values(m, rows, f"{scratch}/trees", with_value=True)
+    found = explain.shapley_dependence(explained, rows, M.CUSTOMER_FEATURES)
+    assert found._jdf.queryExecution().toString().split("== Physical Plan ==")[1].count("MapInPandas") == 1
+    joined = explain.shapley_dependence(explained.drop("value"), rows, M.CUSTOMER_FEATURES)
+    plain = lambda table: sorted((r.feature, -1 if r.bucket is None else r.bucket, r.lower, r.rows, round(r.mean_contribution, 6)) for r in table.collect())
+    assert plain(found) == plain(joined)
+    assert sum(r.rows for r in found.where("feature = 'age' and bucket is null").collect()) == rows.where("age is null").count() > 0
+
+
 def test_prediction_histogram_counts_every_row(planted):
     from offerlens.operators.evaluation import equal_width_histogram
 
